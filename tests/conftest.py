@@ -61,6 +61,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
