@@ -45,12 +45,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, failing loudly when none is configured."""
+    """Return the checkpoint folder, making it known to the SparkContext.
+
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used
+    as is.  Only when it is unset (a local or test session) is a fresh
+    private folder created and set for this session.
+    """
     folder = checkpoint_dir(spark)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running iterative or streaming jobs")
+        import tempfile
+        folder = tempfile.mkdtemp(prefix="funnelcake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
