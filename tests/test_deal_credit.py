@@ -81,10 +81,10 @@ def test_credit_laws(spark, sf001):
 
 def test_stage_and_impact_labels(spark):
     d = dt.date(2024, 1, 1)
-    rows = [("p", "d1", d, dt.datetime(2024, 2, 1), d, "A", 1, 3, 100.0),
-            ("p", "d1", d, dt.datetime(2024, 2, 1), d, "B", 2, 3, 100.0),
-            ("p", "d1", d, dt.datetime(2024, 2, 1), d, None, 3, 3, 100.0),
-            ("q", "d2", d, dt.datetime(2024, 2, 1), d, "A", 1, 1, None)]
+    rows = [("d1", "p", d, dt.datetime(2024, 2, 1), d, "A", 1, 3, 100.0),
+            ("d1", "p", d, dt.datetime(2024, 2, 1), d, "B", 2, 3, 100.0),
+            ("d1", "p", d, dt.datetime(2024, 2, 1), d, None, 3, 3, 100.0),
+            ("d2", "q", d, dt.datetime(2024, 2, 1), d, "A", 1, 1, None)]
     touches = spark.createDataFrame(rows, SCHEMAS["deal_touches"])
     out = {(r.deal_id, r.touch_order): r for r in dc.cais_touch_credit(touches).collect()}
     assert [out[("d1", i)].funnel_stage for i in (1, 2, 3)] == [dc.OPENER, dc.ASSISTER, dc.CLOSER]
