@@ -1,8 +1,8 @@
 """Correlation tables and column profiles, each computed in one aggregate pass.
 
-``F.corr`` skips rows where either side is NULL (pairwise complete), so
-each pair uses exactly the rows where both columns are filled.  Results are
-unpivoted from the single aggregate row with ``stack``/``inline``.
+Each pair uses exactly the rows where both columns are filled (pairwise
+complete).  Results are unpivoted from the single aggregate row with
+``inline``.
 """
 
 from __future__ import annotations
@@ -20,8 +20,14 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def _safe_corr(a: str, b: str):
-    c = F.corr(a, b)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
+    """Pearson correlation over rows where both are filled; NULL for < 2 rows or zero variance.
+
+    Written as covariance / (sd * sd) with ``try_divide`` because ``corr``
+    raises a division-by-zero error under ANSI mode when a variance is 0.
+    """
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
 def correlations_with(df: DataFrame, features: list[str], target: str) -> DataFrame:
@@ -44,7 +50,7 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     for i, a in enumerate(cols):
         for b in cols[i:]:
             if a == b:
-                val = F.when(F.corr(a, a).isNotNull() & ~F.isnan(F.corr(a, a)), F.lit(1.0))
+                val = F.when(_safe_corr(a, a).isNotNull(), F.lit(1.0))
             else:
                 val = _safe_corr(a, b)
             pairs.append((a, b, val))

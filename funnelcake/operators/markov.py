@@ -17,8 +17,9 @@ channels).  N is built by repeated squaring as DataFrame joins,
 
 so convergence takes O(log steps) rounds and each round is a join of two
 channel-by-channel tables: the work depends on the number of channels, never
-on the number of touches.  Each round's result is checkpointed to the shared
-checkpoint folder so the lineage stays short.
+on the number of touches.  Each round's tables are cached, and every few
+rounds they are checkpointed to the shared checkpoint folder so the lineage
+stays short.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def _add(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
-def removal_effects(edges: DataFrame, tol: float = 1e-15, max_rounds: int = 64) -> DataFrame:
+def removal_effects(edges: DataFrame, tol: float = 1e-15, max_rounds: int = 64,
+                    checkpoint_every: int = 1) -> DataFrame:
     """Removal effect of every channel of the transition table ``edges`` (src, dst, p)."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -69,14 +71,18 @@ def removal_effects(edges: DataFrame, tol: float = 1e-15, max_rounds: int = 64)
               .union(edges.select(F.col("dst").alias("s")))
               .filter(F.col("s") != CONVERSION).distinct())
     identity = states.select(F.col("s").alias("i"), F.col("s").alias("j"), F.lit(1.0).alias("v"))
-    total = _add(identity, q).checkpoint(eager=True)      # S_2 = I + Q
-    power = _multiply(q, q).checkpoint(eager=True)         # Q^2
-    for _ in range(max_rounds):
+    total = _add(identity, q).cache()      # S_2 = I + Q
+    power = _multiply(q, q).cache()         # Q^2
+    for round_no in range(1, max_rounds + 1):
         largest = power.agg(F.max(F.abs("v"))).first()[0]
         if largest is None or largest < tol:
             break
-        total = _add(total, _multiply(power, total)).checkpoint(eager=True)
-        power = _multiply(power, power).checkpoint(eager=True)
+        total = _add(total, _multiply(power, total))
+        power = _multiply(power, power)
+        if round_no % checkpoint_every == 0:
+            total, power = total.checkpoint(eager=True), power.checkpoint(eager=True)
+        else:
+            total, power = total.cache(), power.cache()
     from_start = total.filter(F.col("i") == START).select(F.col("j").alias("channel"), F.col("v").alias("_reach"))
     diagonal = total.filter(F.col("i") == F.col("j")).select(F.col("i").alias("channel"), F.col("v").alias("_stay"))
     channels = states.filter(F.col("s") != START).select(F.col("s").alias("channel"))

@@ -63,6 +63,13 @@ def test_correlation_matrix_against_numpy(spark):
     assert got[("a", "d")] == got[("d", "a")]
 
 
+def test_zero_variance_and_single_row_give_null(spark):
+    df = spark.createDataFrame([(1.0, 0, 5.0), (2.0, 0, None), (3.0, 0, None)], "a DOUBLE, z INT, s DOUBLE")
+    got = {(r.col_a, r.col_b): r.correlation for r in correlation_matrix(df).collect()}
+    assert got[("a", "z")] is None and got[("z", "z")] is None and got[("a", "s")] is None
+    assert got[("a", "a")] == 1.0
+
+
 def test_column_profile(spark):
     df = spark.createDataFrame([(1, "x"), (2, None), (3, "x"), (None, "y")], "n BIGINT, s STRING")
     prof = {r.column_name: r for r in column_profile(df).collect()}
