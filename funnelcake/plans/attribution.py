@@ -115,9 +115,11 @@ def attribution_wide(touches: DataFrame) -> DataFrame:
     """Custom, last and first touch plus journeys, joined per device and brand.
 
     All four parts are aggregates hash-partitioned on (device, brand), so the
-    joins reuse that partitioning instead of shuffling again.
+    joins reuse that partitioning instead of shuffling again.  The export's own
+    first-touch timestamp carried by the custom part is renamed
+    ``user_first_touch_time`` so it does not clash with the admitted first touch.
     """
-    return (custom_touch(touches)
+    return (custom_touch(touches).withColumnRenamed("first_touch_time", "user_first_touch_time")
             .join(last_touch(touches), KEY)
             .join(first_touch(touches), KEY)
             .join(user_journeys(touches), KEY))
