@@ -79,13 +79,15 @@ def user_journeys(touches: DataFrame) -> DataFrame:
         .alias("page_path"))
 
 
-def custom_touch(touches: DataFrame) -> DataFrame:
+def custom_touch(touches: DataFrame, one_row: bool = False) -> DataFrame:
     """Touches whose channel priority equals the device's best, labelled by that priority.
 
     Per (device, brand): best priority, lifetime value (largest LTV revenue)
     and the last non-NULL UTM values; rows at the best priority are kept and
     deduplicated.  A device may keep several rows (one per best-priority
-    source/medium), as the report does.
+    source/medium), as the report does.  With ``one_row`` each (device, brand)
+    keeps only its earliest best-priority touch (ties: smaller source, medium,
+    campaign), picked by a ``min`` over a struct -- an aggregate, not a window.
     """
     pri = touches.withColumn("channel_priority", channel_priority(F.col("channel_group")))
 
@@ -99,7 +101,7 @@ def custom_touch(touches: DataFrame) -> DataFrame:
         last_value("utm_medium").alias("utm_custom_medium"),
         last_value("utm_campaign").alias("utm_custom_campaign"))
     best = pri.join(per_device, KEY).filter(F.col("channel_priority") == F.col("_best"))
-    return best.select(
+    rows = best.select(
         "brand", "user_pseudo_id", "user_id", "property_client_id", "first_touch_time", "user_ltv",
         "utm_custom_source", "utm_custom_medium", "utm_custom_campaign",
         "user_campaign_name", "user_medium", "user_source",
@@ -108,18 +110,28 @@ def custom_touch(touches: DataFrame) -> DataFrame:
         F.col("session_medium").alias("custom_channel_medium"),
         "channel_group", "channel_priority",
         priority_label(F.col("_best"), F.col("channel_group")).alias("custom_channel"),
-    ).distinct()
+        "event_time")
+    names = rows.columns[:-1]
+    if not one_row:
+        return rows.drop("event_time").distinct()
+    order = ["event_time", "custom_channel_source", "custom_channel_medium", "custom_channel_campaign"]
+    rest = [c for c in names if c not in KEY and c not in order]
+    picked = rows.groupBy(*KEY).agg(F.min(F.struct(*order, *rest)).alias("_pick"))
+    return picked.select(*[F.col(c) if c in KEY else F.col(f"_pick.{c}").alias(c) for c in names])
 
 
-def attribution_wide(touches: DataFrame) -> DataFrame:
+def attribution_wide(touches: DataFrame, one_row: bool = False) -> DataFrame:
     """Custom, last and first touch plus journeys, joined per device and brand.
 
     All four parts are aggregates hash-partitioned on (device, brand), so the
     joins reuse that partitioning instead of shuffling again.  The export's own
     first-touch timestamp carried by the custom part is renamed
     ``user_first_touch_time`` so it does not clash with the admitted first touch.
+    With ``one_row`` the custom part keeps one touch per device and brand, so
+    the table has exactly one row per (device, brand).
     """
-    return (custom_touch(touches).withColumnRenamed("first_touch_time", "user_first_touch_time")
+    custom = custom_touch(touches, one_row).withColumnRenamed("first_touch_time", "user_first_touch_time")
+    return (custom
             .join(last_touch(touches), KEY)
             .join(first_touch(touches), KEY)
             .join(user_journeys(touches), KEY))
@@ -164,6 +176,10 @@ def attribution_wide_query(spark: SparkSession, root: str) -> DataFrame:
     return attribution_wide(_touches(spark, root))
 
 
+def attribution_one_row_query(spark: SparkSession, root: str) -> DataFrame:
+    return attribution_wide(_touches(spark, root), one_row=True)
+
+
 # ---- reference SQL (DuckDB) ----
 
 SESSION_SOURCES_CTE = """

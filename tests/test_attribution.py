@@ -66,3 +66,13 @@ def test_global_row_number_is_dense_and_ordered(spark):
     rows = sorted((r.rn, r.k) for r in out.collect())
     assert [r[0] for r in rows] == list(range(1, 1001))
     assert [r[1] for r in rows] == sorted(r[1] for r in rows)
+
+
+def test_one_row_wide_picks_one_of_the_full_rows(spark, sf0001):
+    touches = at._touches(spark, sf0001)
+    full = at.attribution_wide(touches)
+    one = at.attribution_wide(touches, one_row=True)
+    assert one.count() == one.select(*at.KEY).distinct().count()
+    assert one.select(*at.KEY).subtract(full.select(*at.KEY)).count() == 0
+    assert full.select(*at.KEY).subtract(one.select(*at.KEY)).count() == 0
+    assert one.subtract(full.select(*one.columns)).count() == 0
