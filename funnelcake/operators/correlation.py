@@ -1,4 +1,4 @@
-"""Correlation tables and column profiles, each computed in one aggregate pass.
+"""Correlation tables (one aggregate pass) and column profiles.
 
 Each pair uses exactly the rows where both columns are filled (pairwise
 complete).  Results are unpivoted from the single aggregate row with
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType, ShortType, ByteType
 
+from funnelcake.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
 
@@ -74,9 +76,11 @@ def column_profile(df: DataFrame) -> DataFrame:
         aggs.append(F.count_distinct(c).alias(f"d{k}"))
         if isinstance(f.dataType, NumericType) and isinstance(f.dataType, NUMERIC_TYPES):
             x = c.cast("double")
-            aggs += [F.min(x).alias(f"lo{k}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{k}"),
-                     F.max(x).alias(f"hi{k}"), F.avg(x).alias(f"m{k}")]
+            aggs += [F.min(x).alias(f"lo{k}"), F.max(x).alias(f"hi{k}"), F.avg(x).alias(f"m{k}")]
     row = df.agg(*aggs)
+    numbers = {f"q{k}": f"`{f.name}`" for k, f in enumerate(fields) if isinstance(f.dataType, NUMERIC_TYPES)}
+    if numbers:
+        row = row.crossJoin(exact_quantiles(df, numbers, [0.25, 0.5, 0.75]))
     structs = []
     none = F.lit(None).cast("double")
     for k, f in enumerate(fields):

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcake.operators.quantiles import exact_quantiles
 from funnelcake.sources.tables import Tables
 
 # Segment name for each RFM code (100*R + 10*F + M); codes not listed fall to "Other".
@@ -76,12 +77,11 @@ def _score_high_is_good(x: Column, q: Column) -> Column:
 def rfm_scores(base: DataFrame) -> DataFrame:
     """Quartile scores 1-4 and the composite code 100R + 10F + M.
 
-    Quartiles are exact and linearly interpolated (``percentile``), computed
-    in one global aggregate; its one-row result is broadcast to the donors.
+    Quartiles are exact and linearly interpolated, as ``percentile`` gives
+    them, but computed from a distributed value histogram (no task holds every
+    distinct money total); the one-row result is broadcast to the donors.
     """
-    bounds = base.agg(F.percentile("recency", QUARTILES).alias("_qr"),
-                      F.percentile("frequency", QUARTILES).alias("_qf"),
-                      F.percentile("monetary", QUARTILES).alias("_qm"))
+    bounds = exact_quantiles(base, {"_qr": "recency", "_qf": "frequency", "_qm": "monetary"}, QUARTILES)
     scored = base.crossJoin(F.broadcast(bounds))
     r = _score_low_is_good(F.col("recency"), F.col("_qr"))
     f = _score_high_is_good(F.col("frequency"), F.col("_qf"))
