@@ -1,4 +1,4 @@
-"""Sinks: overwrite, append and CSV export of job results.
+"""Sinks: overwrite, append and CSV export of job results, and an append-only run log.
 
 Targets are Parquet folders named by a path (a catalog table works the same
 way through ``saveAsTable``).  Overwrites are atomic per job commit, so a
@@ -8,6 +8,7 @@ rerun after a lost executor or a restarted job leaves one copy of the rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def target_exists(spark: SparkSession, path: str) -> bool:
@@ -46,5 +47,32 @@ def create_table_like(df: DataFrame, path: str) -> None:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one CSV folder with a header row (overwriting it)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as one CSV folder with a header row (overwriting it).
+
+    Spark's CSV writer trims leading and trailing blanks by default; they are
+    kept here so that values (an item name with a trailing space) are
+    written exactly.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+RUN_LOG_SCHEMA = "job STRING, target STRING, status STRING, row_count BIGINT, logged_at TIMESTAMP"
+
+
+def append_run_record(spark: SparkSession, path: str, job: str, target: str, status: str,
+                      row_count: int | None = None) -> None:
+    """Append one record of a job run (what ran, where it wrote, how it ended) to a JSON-lines log folder.
+
+    Each call adds one small file, so concurrent or repeated runs never
+    rewrite earlier records; ``spark.read.schema(RUN_LOG_SCHEMA).json(path)``
+    reads the whole log back.
+    """
+    record = spark.createDataFrame([(job, target, status, row_count)],
+                                   "job STRING, target STRING, status STRING, row_count BIGINT")
+    record.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").json(path)
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """All run records appended at ``path``."""
+    return spark.read.schema(RUN_LOG_SCHEMA).json(path)

@@ -82,27 +82,48 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under the folder ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+FORMATS = ("parquet", "json", "csv")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under the folder ``root`` (``name.parquet``, ``name.json`` or ``name.csv``)."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema.
+
+    ``fmt`` picks the landed file format: Parquet, JSON lines (one record per
+    line, nested fields allowed) or CSV with a header row.  With a declared
+    schema none of them is sampled for types, so every file of a large
+    folder is read with the same columns; a CSV table without a declared
+    schema falls back to type inference.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown format {fmt!r}; one of {FORMATS}")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name, fmt)
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+        if name not in SCHEMAS:
+            reader = reader.option("inferSchema", True)
+        return reader.csv(path)
+    return reader.parquet(path)
 
 
 class Tables:
     """Lazy accessor for the raw tables under one folder: ``Tables(spark, root).gifts``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.fmt)
