@@ -13,7 +13,7 @@ shuffle instead of being sorted in one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcake.functions.channels import channel_priority, priority_label
@@ -47,14 +47,42 @@ def pre_signup_touches(sources: DataFrame, crm: DataFrame) -> DataFrame:
                     "session_id", "session_source", "session_medium", "session_campaign"))
 
 
+TOUCH_FIELDS = ["event_time", "event_name", "session_source", "session_medium", "session_campaign"]
+
+
+TOUCH_OUTPUTS = {"event_time": "time", "session_source": "source", "session_medium": "medium",
+                 "session_campaign": "campaign"}
+
+
+def _touch_columns(struct_col: str, prefix: str) -> list:
+    return [F.col(f"{struct_col}.{f}").alias(f"{prefix}_{suffix}") for f, suffix in TOUCH_OUTPUTS.items()]
+
+
+def _journey_aggs() -> list:
+    starts = F.col("event_name") == "session_start"
+    views = (F.col("event_name") == "page_view") & F.col("page_location").isNotNull()
+    return [F.count_if(starts).alias("session_count"),
+            ordered_join(F.when(starts, F.struct("event_time", "session_source")), "session_source", ",")
+            .alias("source_journey"),
+            ordered_join(F.when(views, F.struct("event_time", "page_location")), "page_location", ",")
+            .alias("page_path")]
+
+
+def _last_value(c: str) -> Column:
+    return F.max(F.when(F.col(c).isNotNull(), F.struct("event_time", c)))[c]
+
+
+def _custom_aggs() -> list:
+    return [F.min("channel_priority").alias("_best"),
+            F.max("revenue").alias("user_ltv"),
+            _last_value("utm_source").alias("utm_custom_source"),
+            _last_value("utm_medium").alias("utm_custom_medium"),
+            _last_value("utm_campaign").alias("utm_custom_campaign")]
+
+
 def _touch_pick(touches: DataFrame, pick, prefix: str) -> DataFrame:
-    t = pick(F.struct("event_time", "event_name", "session_source", "session_medium", "session_campaign"))
-    return touches.groupBy(*KEY).agg(t.alias("_t")).select(
-        *KEY,
-        F.col("_t.event_time").alias(f"{prefix}_time"),
-        F.col("_t.session_source").alias(f"{prefix}_source"),
-        F.col("_t.session_medium").alias(f"{prefix}_medium"),
-        F.col("_t.session_campaign").alias(f"{prefix}_campaign"))
+    return touches.groupBy(*KEY).agg(pick(F.struct(*TOUCH_FIELDS)).alias("_t")).select(
+        *KEY, *_touch_columns("_t", prefix))
 
 
 def first_touch(touches: DataFrame) -> DataFrame:
@@ -69,37 +97,19 @@ def last_touch(touches: DataFrame) -> DataFrame:
 
 def user_journeys(touches: DataFrame) -> DataFrame:
     """Session count, ordered session-source journey and ordered page path per device and brand."""
-    starts = F.col("event_name") == "session_start"
-    views = (F.col("event_name") == "page_view") & F.col("page_location").isNotNull()
-    return touches.groupBy(*KEY).agg(
-        F.count_if(starts).alias("session_count"),
-        ordered_join(F.when(starts, F.struct("event_time", "session_source")), "session_source", ",")
-        .alias("source_journey"),
-        ordered_join(F.when(views, F.struct("event_time", "page_location")), "page_location", ",")
-        .alias("page_path"))
+    return touches.groupBy(*KEY).agg(*_journey_aggs())
 
 
-def custom_touch(touches: DataFrame, one_row: bool = False) -> DataFrame:
-    """Touches whose channel priority equals the device's best, labelled by that priority.
+def _with_priority(touches: DataFrame) -> DataFrame:
+    return touches.withColumn("channel_priority", channel_priority(F.col("channel_group")))
 
-    Per (device, brand): best priority, lifetime value (largest LTV revenue)
-    and the last non-NULL UTM values; rows at the best priority are kept and
-    deduplicated.  A device may keep several rows (one per best-priority
-    source/medium), as the report does.  With ``one_row`` each (device, brand)
-    keeps only its earliest best-priority touch (ties: smaller source, medium,
-    campaign), picked by a ``min`` over a struct -- an aggregate, not a window.
-    """
-    pri = touches.withColumn("channel_priority", channel_priority(F.col("channel_group")))
 
-    def last_value(c):
-        return F.max(F.when(F.col(c).isNotNull(), F.struct("event_time", c)))[c]
+def _custom_rows(pri: DataFrame, per_device: DataFrame, extra: list[str], one_row: bool) -> DataFrame:
+    """Best-priority touches of each device with its per-device values (``extra`` carried along).
 
-    per_device = pri.groupBy(*KEY).agg(
-        F.min("channel_priority").alias("_best"),
-        F.max("revenue").alias("user_ltv"),
-        last_value("utm_source").alias("utm_custom_source"),
-        last_value("utm_medium").alias("utm_custom_medium"),
-        last_value("utm_campaign").alias("utm_custom_campaign"))
+    ``per_device`` is an aggregate on (device, brand), so the join and the
+    distinct after it both run on that partitioning.
+    """
     best = pri.join(per_device, KEY).filter(F.col("channel_priority") == F.col("_best"))
     rows = best.select(
         "brand", "user_pseudo_id", "user_id", "property_client_id", "first_touch_time", "user_ltv",
@@ -110,7 +120,7 @@ def custom_touch(touches: DataFrame, one_row: bool = False) -> DataFrame:
         F.col("session_medium").alias("custom_channel_medium"),
         "channel_group", "channel_priority",
         priority_label(F.col("_best"), F.col("channel_group")).alias("custom_channel"),
-        "event_time")
+        *extra, "event_time")
     names = rows.columns[:-1]
     if not one_row:
         return rows.drop("event_time").distinct()
@@ -120,21 +130,47 @@ def custom_touch(touches: DataFrame, one_row: bool = False) -> DataFrame:
     return picked.select(*[F.col(c) if c in KEY else F.col(f"_pick.{c}").alias(c) for c in names])
 
 
+def custom_touch(touches: DataFrame, one_row: bool = False) -> DataFrame:
+    """Touches whose channel priority equals the device's best, labelled by that priority.
+
+    Per (device, brand): best priority, lifetime value (largest LTV revenue)
+    and the last non-NULL UTM values; rows at the best priority are kept and
+    deduplicated.  A device may keep several rows (one per best-priority
+    source/medium), as the report does.  With ``one_row`` each (device, brand)
+    keeps only its earliest best-priority touch (ties: smaller source, medium,
+    campaign), picked by a ``min`` over a struct -- an aggregate, not a window.
+    """
+    pri = _with_priority(touches)
+    return _custom_rows(pri, pri.groupBy(*KEY).agg(*_custom_aggs()), [], one_row)
+
+
 def attribution_wide(touches: DataFrame, one_row: bool = False) -> DataFrame:
-    """Custom, last and first touch plus journeys, joined per device and brand.
+    """Custom, last and first touch plus journeys, per device and brand.
 
-    All four parts are aggregates hash-partitioned on (device, brand), so the
-    joins reuse that partitioning instead of shuffling again.  The export's own
+    Every per-device part (best priority, lifetime value, last UTM values,
+    first and last touch, journeys) is one aggregate over the touches, joined
+    once back to the touches to keep the best-priority rows: the touch table
+    is built and shuffled once, not once per part.  The export's own
     first-touch timestamp carried by the custom part is renamed
     ``user_first_touch_time`` so it does not clash with the admitted first touch.
     With ``one_row`` the custom part keeps one touch per device and brand, so
     the table has exactly one row per (device, brand).
     """
-    custom = custom_touch(touches, one_row).withColumnRenamed("first_touch_time", "user_first_touch_time")
-    return (custom
-            .join(last_touch(touches), KEY)
-            .join(first_touch(touches), KEY)
-            .join(user_journeys(touches), KEY))
+    pri = _with_priority(touches)
+    per_device = pri.groupBy(*KEY).agg(
+        *_custom_aggs(),
+        F.max(F.struct(*TOUCH_FIELDS)).alias("_last"),
+        F.min(F.struct(*TOUCH_FIELDS)).alias("_first"),
+        *_journey_aggs())
+    # The admitted first touch goes by a working name until the export's own
+    # first-touch column has been renamed.
+    touch_parts = _touch_columns("_last", "last_touch") + _touch_columns("_first", "_admitted_first_touch")
+    parts = per_device.select(*[c for c in per_device.columns if c not in ("_last", "_first")], *touch_parts)
+    extra = [c for c in parts.columns if c.startswith(("last_touch_", "_admitted_first_touch_"))] + [
+        "session_count", "source_journey", "page_path"]
+    wide = _custom_rows(pri, parts, extra, one_row).withColumnRenamed("first_touch_time", "user_first_touch_time")
+    wide = wide.withColumnsRenamed({c: c.removeprefix("_admitted_") for c in extra if c.startswith("_admitted_")})
+    return wide.select(*KEY, *[c for c in wide.columns if c not in KEY])
 
 
 def run_attribution_wide(spark: SparkSession, root: str, target: str) -> DataFrame:
