@@ -65,6 +65,10 @@ def removal_effects(edges: DataFrame, tol: float = 1e-15, max_rounds: int = 64,
     """Removal effect of every channel of the transition table ``edges`` (src, dst, p)."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    # The edge table (channel-by-channel sized) is stored once: the loop's first
+    # matrices and the final channel list all read it, and none of them should
+    # re-read and re-aggregate the touches behind it.
+    edges = edges.select("src", "dst", "p").checkpoint(eager=True)
     q = (edges.filter(F.col("dst") != CONVERSION)
          .select(F.col("src").alias("i"), F.col("dst").alias("j"), F.col("p").alias("v")))
     states = (edges.select(F.col("src").alias("s"))
