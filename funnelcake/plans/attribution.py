@@ -58,14 +58,29 @@ def _touch_columns(struct_col: str, prefix: str) -> list:
     return [F.col(f"{struct_col}.{f}").alias(f"{prefix}_{suffix}") for f, suffix in TOUCH_OUTPUTS.items()]
 
 
-def _journey_aggs() -> list:
+def _journeys(touches: DataFrame) -> DataFrame:
+    """Session count, source journey and page path per (device, brand), built in two levels.
+
+    Each (device, brand, day) first joins its own events in time order; only
+    those day strings are then joined per device in day order.  The sort of a
+    device with a very large share of all events is thereby spread over its
+    days (one task per day group), and the final step per device handles one
+    string per active day.  Days are whole UTC dates of ``event_time``, so
+    day order followed by in-day order is the overall time order, and the
+    result equals a single ordered concatenation.
+    """
     starts = F.col("event_name") == "session_start"
     views = (F.col("event_name") == "page_view") & F.col("page_location").isNotNull()
-    return [F.count_if(starts).alias("session_count"),
-            ordered_join(F.when(starts, F.struct("event_time", "session_source")), "session_source", ",")
-            .alias("source_journey"),
-            ordered_join(F.when(views, F.struct("event_time", "page_location")), "page_location", ",")
-            .alias("page_path")]
+    days = touches.groupBy(*KEY, F.to_date("event_time").alias("_day")).agg(
+        F.count_if(starts).alias("_sessions"),
+        ordered_join(F.when(starts, F.struct("event_time", "session_source")), "session_source", ",")
+        .alias("_sources"),
+        ordered_join(F.when(views, F.struct("event_time", "page_location")), "page_location", ",")
+        .alias("_pages"))
+    return days.groupBy(*KEY).agg(
+        F.sum("_sessions").cast("bigint").alias("session_count"),
+        ordered_join(F.struct("_day", "_sources"), "_sources", ",").alias("source_journey"),
+        ordered_join(F.struct("_day", "_pages"), "_pages", ",").alias("page_path"))
 
 
 def _last_value(c: str) -> Column:
@@ -97,7 +112,7 @@ def last_touch(touches: DataFrame) -> DataFrame:
 
 def user_journeys(touches: DataFrame) -> DataFrame:
     """Session count, ordered session-source journey and ordered page path per device and brand."""
-    return touches.groupBy(*KEY).agg(*_journey_aggs())
+    return _journeys(touches)
 
 
 def _with_priority(touches: DataFrame) -> DataFrame:
@@ -147,10 +162,11 @@ def custom_touch(touches: DataFrame, one_row: bool = False) -> DataFrame:
 def attribution_wide(touches: DataFrame, one_row: bool = False) -> DataFrame:
     """Custom, last and first touch plus journeys, per device and brand.
 
-    Every per-device part (best priority, lifetime value, last UTM values,
-    first and last touch, journeys) is one aggregate over the touches, joined
-    once back to the touches to keep the best-priority rows: the touch table
-    is built and shuffled once, not once per part.  The export's own
+    The per-device parts are one aggregate over the touches (best priority,
+    lifetime value, last UTM values, first and last touch) and the two-level
+    journeys, both partitioned on (device, brand) and joined on it; the result
+    is joined once back to the touches to keep the best-priority rows, so the
+    touch table is not rebuilt and re-shuffled for every part.  The export's own
     first-touch timestamp carried by the custom part is renamed
     ``user_first_touch_time`` so it does not clash with the admitted first touch.
     With ``one_row`` the custom part keeps one touch per device and brand, so
@@ -160,8 +176,7 @@ def attribution_wide(touches: DataFrame, one_row: bool = False) -> DataFrame:
     per_device = pri.groupBy(*KEY).agg(
         *_custom_aggs(),
         F.max(F.struct(*TOUCH_FIELDS)).alias("_last"),
-        F.min(F.struct(*TOUCH_FIELDS)).alias("_first"),
-        *_journey_aggs())
+        F.min(F.struct(*TOUCH_FIELDS)).alias("_first")).join(_journeys(pri), KEY)
     # The admitted first touch goes by a working name until the export's own
     # first-touch column has been renamed.
     touch_parts = _touch_columns("_last", "last_touch") + _touch_columns("_first", "_admitted_first_touch")

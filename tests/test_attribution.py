@@ -76,3 +76,46 @@ def test_one_row_wide_picks_one_of_the_full_rows(spark, sf0001):
     assert one.select(*at.KEY).subtract(full.select(*at.KEY)).count() == 0
     assert full.select(*at.KEY).subtract(one.select(*at.KEY)).count() == 0
     assert one.subtract(full.select(*one.columns)).count() == 0
+
+
+def _brute_journeys(rows):
+    """Plain-Python journeys: one ordered concatenation per (device, brand)."""
+    out = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        mine = [r for r in rows if (r[0], r[1]) == key]
+        starts = sorted((r[2], r[4]) for r in mine if r[3] == "session_start" and r[4] is not None)
+        views = sorted((r[2], r[5]) for r in mine if r[3] == "page_view" and r[5] is not None)
+        n = sum(1 for r in mine if r[3] == "session_start")
+        out[key] = (n, ",".join(v for _, v in starts) if starts else None,
+                    ",".join(v for _, v in views) if views else None)
+    return out
+
+
+def test_day_chunked_journeys_equal_one_ordered_concatenation(spark):
+    t = dt.datetime
+    # Made-up touches: ties at one instant, events either side of midnight, NULL
+    # and empty values, a day with only NULL sources, a device with no views.
+    rows = [
+        ("hot", "b1", t(2024, 3, 1, 23, 59, 59), "session_start", "google", None),
+        ("hot", "b1", t(2024, 3, 2, 0, 0, 0), "session_start", "bing", None),
+        ("hot", "b1", t(2024, 3, 2, 0, 0, 0), "session_start", "afacebook", None),
+        ("hot", "b1", t(2024, 3, 2, 0, 0, 0), "page_view", None, "https://x/a"),
+        ("hot", "b1", t(2024, 3, 2, 0, 0, 0), "page_view", None, "https://x/"),
+        ("hot", "b1", t(2024, 3, 3, 8, 0, 0), "session_start", None, None),
+        ("hot", "b1", t(2024, 3, 4, 8, 0, 0), "session_start", "", None),
+        ("hot", "b1", t(2024, 3, 4, 9, 0, 0), "page_view", None, ""),
+        ("hot", "b1", t(2024, 3, 1, 12, 0, 0), "page_view", None, "https://x/z"),
+        ("hot", "b2", t(2024, 3, 1, 12, 0, 0), "page_view", None, "https://y/"),
+        ("cold", "b1", t(2024, 1, 1, 0, 0, 0), "session_start", "direct", None),
+        ("cold", "b1", t(2024, 1, 1, 0, 0, 0), "click", "ignored", "https://ignored/"),
+    ]
+    rows += [("hot", "b1", t(2024, 3, 5) + dt.timedelta(minutes=7 * i), "page_view", None, f"https://x/{i % 13}")
+             for i in range(600)]
+    rows += [("hot", "b1", t(2024, 3, 5) + dt.timedelta(minutes=11 * i), "session_start", f"s{i % 5}", None)
+             for i in range(300)]
+    touches = spark.createDataFrame(
+        rows, "user_pseudo_id STRING, brand STRING, event_time TIMESTAMP, event_name STRING, "
+              "session_source STRING, page_location STRING")
+    got = {(r.user_pseudo_id, r.brand): (r.session_count, r.source_journey, r.page_path)
+           for r in at.user_journeys(touches).collect()}
+    assert got == _brute_journeys(rows)
