@@ -64,7 +64,9 @@ def message_tokens(clicks: DataFrame, word_lists: DataFrame) -> DataFrame:
              .unionByName(messages.select("subject", F.lit("body").alias("part"), F.col("body_text").alias("_text"))))
     words = texts.select("subject", "part",
                          F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(WORD_PATTERN), 0)).alias("word"))
-    removed = F.broadcast(_listed_words(word_lists, ["stop", "product"]))
+    # Word lists are an input table with no size bound of their own: AQE
+    # broadcasts them only when their measured size is under the threshold.
+    removed = _listed_words(word_lists, ["stop", "product"])
     return (words.join(removed, "word", "left_anti")
             .groupBy("subject", "part", "word").agg(F.count(F.lit(1)).alias("n")))
 
@@ -77,7 +79,7 @@ def emotion_lexicon(word_lists: DataFrame) -> DataFrame:
 def emotion_profile(clicks: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Per subject: distinct words carrying each of the ten emotion labels (0 when none)."""
     words = message_tokens(clicks, word_lists).select("subject", "word").distinct()
-    tagged = words.join(F.broadcast(emotion_lexicon(word_lists)), "word")
+    tagged = words.join(emotion_lexicon(word_lists), "word")
     counts = tagged.groupBy("subject").pivot("label", EMOTIONS).agg(F.count_distinct("word"))
     subjects = clicks.select("subject").distinct()
     out = subjects.join(counts, "subject", "left")
