@@ -16,7 +16,6 @@ loop of appends.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +72,19 @@ def _filled_columns(rows: DataFrame, candidates: list[str]) -> dict:
     return {r["lead_status"]: {c for c in candidates if r[c] > 0} for r in counts}
 
 
+def _common_filled(filled: dict, candidates: list[str]) -> list[str]:
+    """Candidate columns filled under every status present (none when no status is present)."""
+    return [c for c in candidates if filled and all(c in cols for cols in filled.values())]
+
+
+def _stack_candidates() -> list[str]:
+    return [c for c in FLAT_COLUMNS if c not in ("lead_status", "fetched_at")]
+
+
 def stack_statuses(rows: DataFrame) -> DataFrame:
     """Stack the status sets of one run on their common filled columns (fetch time dropped)."""
-    candidates = [c for c in FLAT_COLUMNS if c not in ("lead_status", "fetched_at")]
-    filled = _filled_columns(rows, candidates)
-    keep = [c for c in candidates if filled and all(c in cols for cols in filled.values())]
+    candidates = _stack_candidates()
+    keep = _common_filled(_filled_columns(rows, candidates), candidates)
     return rows.select(*keep, "lead_status")
 
 
@@ -98,13 +105,43 @@ def fetch_runs(rows: DataFrame) -> list:
 
 
 def leads_incremental_load(pages: DataFrame) -> DataFrame:
-    """The lead table after loading every fetch run in date order, appending only new triples."""
+    """The lead table after loading every fetch run in date order, appending only new triples.
+
+    Equal to running the per-run load (stack the run's statuses on their
+    common filled columns, append triples not seen before) once per fetch
+    date, but planned as one pass: a single grouped count per (run, status)
+    decides which columns each run keeps (runs x statuses rows reach the
+    driver), every row blanks the columns its run drops, and each lead triple
+    keeps the rows of the first run that brought it.  The landed pages are
+    read once, not once per run.  Columns come in the order the stacked runs
+    introduce them; rows without a fetch time belong to no run.
+    """
     rows = leads_landing_flatten(pages).withColumn("_run", F.to_date("fetched_at"))
-    per_run = [stack_statuses(rows.filter(F.col("_run") == d)).withColumn("_run", F.lit(d))
-               for d in fetch_runs(rows)]
-    if not per_run:
+    candidates = _stack_candidates()
+    counts = (rows.groupBy("_run", "lead_status")
+              .agg(*[F.count(F.col(c)).alias(c) for c in candidates]).collect())
+    if not counts:
         return stack_statuses(rows.drop("_run"))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_run)
+    filled_by_run: dict = {}
+    for r in counts:
+        filled_by_run.setdefault(r["_run"], {})[r["lead_status"]] = {c for c in candidates if r[c] > 0}
+    runs = sorted(filled_by_run, key=lambda d: (d is not None, d))
+    # A run without a fetch date selects no rows, so it keeps no columns.
+    keep_by_run = {d: (_common_filled(filled_by_run[d], candidates) if d is not None else []) for d in runs}
+    order: list[str] = []
+    for d in runs:
+        for c in [*keep_by_run[d], "lead_status", "_run"]:
+            if c not in order:
+                order.append(c)
+    dated = rows.filter(F.col("_run").isNotNull())
+
+    def kept(c: str):
+        if c in ("lead_status", "_run"):
+            return F.col(c)
+        keepers = [d for d in runs if d is not None and c in keep_by_run[d]]
+        return F.when(F.col("_run").isin(keepers), F.col(c)).alias(c)
+
+    stacked = dated.select(*[kept(c) for c in order])
     first = stacked.groupBy(*[F.col(k).alias(f"_k_{k}") for k in LEAD_KEY]).agg(F.min("_run").alias("_first"))
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in LEAD_KEY]
     joined = stacked.join(first, cond).filter(F.col("_run") == F.col("_first"))

@@ -56,3 +56,40 @@ def test_stream_daily_metrics_equals_batch(spark, sf001, scratch_dir):
     again = daily_metrics.daily_metrics_stream(spark, sf001, f"{scratch_dir}/s", f"{scratch_dir}/c",
                                                "web_events.parquet")
     assert norm(_rows(again, cols)) == norm(_rows(batch, cols))
+
+
+def _per_run_load(pages):
+    """The incremental load written run by run: stack each fetch date, keep each triple's first run."""
+    from functools import reduce
+    rows = ld.leads_landing_flatten(pages).withColumn("_run", F.to_date("fetched_at"))
+    per_run = [ld.stack_statuses(rows.filter(F.col("_run") == d)).withColumn("_run", F.lit(d))
+               for d in ld.fetch_runs(rows)]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_run)
+    first = stacked.groupBy(*[F.col(k).alias(f"_k_{k}") for k in ld.LEAD_KEY]).agg(F.min("_run").alias("_first"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in ld.LEAD_KEY]
+    joined = stacked.join(first, cond).filter(F.col("_run") == F.col("_first"))
+    return joined.select(*[c for c in stacked.columns if c != "_run"])
+
+
+def test_one_pass_incremental_load_equals_run_by_run(spark, sf001):
+    pages = Tables(spark, sf001).lead_pages
+    runs = sorted(r[0] for r in pages.select(F.to_date("fetched_at")).distinct().collect())
+    # Derived runs: titles blanked on archived pages of the second run (so that run drops
+    # the column), a later copy of the first run with owners blanked on active pages and
+    # one lead re-dated, and a copy of the archived pages that has no fetch time.
+    blank_title = F.transform("data", lambda r: r.withField("title", F.lit(None).cast("string")))
+    blank_owner = F.transform("data", lambda r: r.withField("owner_id", F.lit(None).cast("bigint")))
+    second = (F.to_date("fetched_at") == F.lit(runs[1])) & (F.col("status") == "archived")
+    edited = pages.withColumn("data", F.when(second, blank_title).otherwise(F.col("data")))
+    later = (pages.filter(F.to_date("fetched_at") == F.lit(runs[0]))
+             .withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 40 DAYS"))
+             .withColumn("data", F.when(F.col("status") == "active", blank_owner).otherwise(F.col("data")))
+             .withColumn("data", F.transform("data", lambda r: r.withField(
+                 "update_time", r["update_time"] + F.expr("INTERVAL 1 DAYS")))))
+    undated = pages.filter(F.col("status") == "archived").withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    varied = edited.unionByName(later).unionByName(undated)
+    got = ld.leads_incremental_load(varied)
+    want = _per_run_load(varied)
+    assert got.columns == want.columns
+    assert "title" in got.columns and "owner_id" in got.columns
+    assert _rows(got, got.columns) == _rows(want, want.columns)
