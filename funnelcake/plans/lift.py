@@ -25,6 +25,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcake.operators.fitting import fit_concurrently
 from funnelcake.sources.tables import Tables
 
 CATEGORICALS = ["device_category", "os", "city", "landing_page_path", "source", "medium"]
@@ -86,20 +87,28 @@ def _design(users: DataFrame) -> DataFrame:
     return Pipeline(stages=[*indexers, encoder, assembler]).fit(users).transform(users)
 
 
-def _out_of_fold(data: DataFrame, label: str, name: str) -> DataFrame:
-    """Out-of-fold probability of ``label`` from logistic models fitted on the other folds."""
-    parts = []
-    for k in range(FOLDS):
-        model = LogisticRegression(featuresCol="x", labelCol=label, regParam=0.01, maxIter=100,
-                                   probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_pred"
-                                   ).fit(data.filter(F.col("_fold") != k))
-        parts.append(model.transform(data.filter(F.col("_fold") == k))
-                     .select("user_pseudo_id", vector_to_array("_p")[1].alias(name)))
+def _nuisance_jobs(data: DataFrame, label: str) -> list:
+    """One logistic fit of ``label`` per fold, each on the other folds."""
+    return [(LogisticRegression(featuresCol="x", labelCol=label, regParam=0.01, maxIter=100,
+                                probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_pred"),
+             data.filter(F.col("_fold") != k)) for k in range(FOLDS)]
+
+
+def _out_of_fold(data: DataFrame, models: list, name: str) -> DataFrame:
+    """Out-of-fold probability: each fold scored by the model fitted without it."""
+    parts = [model.transform(data.filter(F.col("_fold") == k))
+             .select("user_pseudo_id", vector_to_array("_p")[1].alias(name)) for k, model in enumerate(models)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def stage_lift_estimates(users: DataFrame, treated: str = TREATED, control: str = CONTROL) -> DataFrame:
-    """Per user of the two campaigns: estimated lift on reaching stages 2, 4 and 6."""
+def stage_lift_estimates(users: DataFrame, treated: str = TREATED, control: str = CONTROL,
+                         parallelism: int = 4) -> DataFrame:
+    """Per user of the two campaigns: estimated lift on reaching stages 2, 4 and 6.
+
+    The propensity and outcome models of every fold are independent, so all
+    of them are fitted as concurrent Spark jobs, and so are the three
+    final-stage fits.
+    """
     pair = (users.filter(F.col("campaign_name").isin(treated, control))
             .withColumn("_t", (F.col("campaign_name") == treated).cast("double"))
             .withColumn("_fold", F.abs(F.xxhash64("user_pseudo_id")) % FOLDS))
@@ -108,18 +117,23 @@ def stage_lift_estimates(users: DataFrame, treated: str = TREATED, control: str
     data = _design(pair).select("user_pseudo_id", "campaign_name", "_fold", "_t", "x",
                                 *[f"_y{k}" for k in STAGES])
     data = data.checkpoint(eager=True) if data.sparkSession.sparkContext.getCheckpointDir() else data.cache()
+    labels = ["_t", *[f"_y{k}" for k in STAGES]]
+    fitted = fit_concurrently([job for label in labels for job in _nuisance_jobs(data, label)], parallelism)
+    models = {label: fitted[i * FOLDS:(i + 1) * FOLDS] for i, label in enumerate(labels)}
     result = data.select("user_pseudo_id", "campaign_name", "x").join(
-        _out_of_fold(data, "_t", "_e"), "user_pseudo_id")
+        _out_of_fold(data, models["_t"], "_e"), "user_pseudo_id")
+    effect_jobs = []
     for k in STAGES:
-        nuisance = _out_of_fold(data, f"_y{k}", "_m")
+        nuisance = _out_of_fold(data, models[f"_y{k}"], "_m")
         resid = (data.join(nuisance, "user_pseudo_id").join(result.select("user_pseudo_id", "_e"), "user_pseudo_id")
                  .withColumn("_tr", F.col("_t") - F.col("_e"))
                  .withColumn("_yr", F.col(f"_y{k}") - F.col("_m"))
                  .filter(F.abs("_tr") > 1e-6)
                  .withColumn("_pseudo", F.col("_yr") / F.col("_tr"))
                  .withColumn("_w", F.col("_tr") * F.col("_tr")))
-        effect = LinearRegression(featuresCol="x", labelCol="_pseudo", weightCol="_w", regParam=0.01,
-                                  predictionCol=f"lift_stage_{k}").fit(resid)
+        effect_jobs.append((LinearRegression(featuresCol="x", labelCol="_pseudo", weightCol="_w", regParam=0.01,
+                                             predictionCol=f"lift_stage_{k}"), resid))
+    for effect in fit_concurrently(effect_jobs, parallelism):
         result = effect.transform(result)
     return result.select("user_pseudo_id", "campaign_name", *[f"lift_stage_{k}" for k in STAGES])
 
