@@ -2,9 +2,8 @@
 incremental load that appends only new or changed leads.
 
 Landed pages carry up to 500 lead records each plus their pagination
-envelope.  Following the pagination means: within one fetch run (status and
-fetch date), pages are read from start 0 until the page that says there are
-no more items; pages past that end are not part of the run.
+envelope.  Every landed record is loaded; the pagination only tells whether a
+fetch run (status and fetch date) is complete (``incomplete_runs``).
 
 Plan shape.  Records are exploded with ``inline`` (no Python); run bounds,
 first appearance of a lead triple and column fill checks are aggregates.
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcake.operators.frames import null_safe_anti_join
+from funnelcake.session import ensure_checkpoint_dir
 from funnelcake.sources.tables import Tables
 
 # Custom lead fields of the CRM, keyed by their field hash, with readable names.
@@ -38,24 +38,21 @@ FLAT_COLUMNS = ["id", "person_id", "title", "update_time", "add_time", "label_id
                 "owner_id", "source_name", *CUSTOM_FIELDS.values(), "lead_status", "fetched_at"]
 
 
-def paginated_pages(pages: DataFrame) -> DataFrame:
-    """Pages reachable by following the pagination of each run (status, fetch date).
+def incomplete_runs(pages: DataFrame) -> DataFrame:
+    """Fetch runs (status, fetch date) whose last landed page says that more items follow.
 
-    The run ends at the first page (by start offset) that reports no more
-    items; a run without such a page keeps all its pages.
+    A report only: the records that did land are loaded whether or not their run was complete.
     """
-    no_more = ~F.coalesce(F.col("additional_data.pagination.more_items_in_collection"), F.lit(False))
-    with_run = pages.withColumns({"_run": F.to_date("fetched_at"),
-                                  "_start": F.col("additional_data.pagination.start")})
-    ends = with_run.groupBy("status", "_run").agg(F.min(F.when(no_more, F.col("_start"))).alias("_end"))
-    return (with_run.join(ends, ["status", "_run"])
-            .filter(F.col("_end").isNull() | (F.col("_start") <= F.col("_end")))
-            .drop("_run", "_start", "_end"))
+    page = F.struct(F.col("additional_data.pagination.start").alias("start"),
+                    F.col("additional_data.pagination.more_items_in_collection").alias("more"))
+    return (pages.groupBy("status", F.to_date("fetched_at").alias("run"))
+            .agg(F.max(page).alias("last"), F.count(F.lit(1)).alias("pages"))
+            .filter("last.more").select("status", "run", "pages", F.col("last.start").alias("last_start")))
 
 
 def leads_landing_flatten(pages: DataFrame, keep_page_key: bool = False) -> DataFrame:
     """One flat row per lead record, tagged with status and fetch time (and page key if asked)."""
-    records = paginated_pages(pages).select("page_key", "status", "fetched_at", F.inline("data"))
+    records = pages.select("page_key", "status", "fetched_at", F.inline("data"))
     return records.select(
         *(["page_key"] if keep_page_key else []),
         "id", "person_id", "title", "update_time", "add_time",
@@ -148,21 +145,26 @@ def leads_incremental_load(pages: DataFrame) -> DataFrame:
     return joined.select(*[c for c in stacked.columns if c != "_run"])
 
 
+def read_leads(spark: SparkSession, target: str) -> DataFrame:
+    """The lead table with the columns of all its loads."""
+    return spark.read.option("mergeSchema", True).parquet(target)
+
+
 def append_new_leads(spark: SparkSession, run_rows: DataFrame, target: str) -> int:
     """Append the rows of one fetch run whose lead triple is not yet in ``target``.
 
     Creates the target from the run when it does not exist; appends nothing
     (and writes nothing) when no row is new, so rerunning a run is a no-op.
-    Returns the number of rows appended.
+    Columns that the table doesn't have yet are added with the new rows and
+    are NULL on older ones; read the table with ``read_leads``.  Returns the
+    number of rows appended.
     """
     from funnelcake.sources.sinks import append_table, overwrite_table, target_exists
     if not target_exists(spark, target):
         overwrite_table(run_rows, target)
         return run_rows.count()
-    current = spark.read.parquet(target)
-    new = null_safe_anti_join(run_rows, current, LEAD_KEY)
-    new = new.select(*[c for c in current.columns if c in new.columns])
-    new = new.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else new.cache()
+    ensure_checkpoint_dir(spark)
+    new = null_safe_anti_join(run_rows, read_leads(spark, target), LEAD_KEY).checkpoint()
     n = new.count()
     if n:
         append_table(new, target)
@@ -174,7 +176,7 @@ def run_incremental_load(spark: SparkSession, root: str, target: str) -> DataFra
     rows = leads_landing_flatten(Tables(spark, root).lead_pages).withColumn("_run", F.to_date("fetched_at"))
     for d in fetch_runs(rows):
         append_new_leads(spark, stack_statuses(rows.filter(F.col("_run") == d).drop("_run")), target)
-    return spark.read.parquet(target)
+    return read_leads(spark, target)
 
 
 def run_full_load(spark: SparkSession, root: str, target: str) -> DataFrame:

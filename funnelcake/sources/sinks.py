@@ -11,27 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def target_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table sits at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    """True when a completely written Parquet table sits at ``path``.
+
+    Writes that replace single partitions leave no mark of completion, so this doesn't hold for their tables.
+    """
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                    skip_empty: bool = False) -> bool:
+                    skip_empty: bool = False, keep_others: bool = True) -> bool:
     """Replace the table at ``path`` with ``df``; returns False when skipped.
 
     With ``partition_by`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite), so reloading one shard date is idempotent
-    and leaves the other dates alone.
+    and leaves the other dates alone; without ``keep_others`` the whole table
+    is replaced.
     """
     if skip_empty and df.isEmpty():
         return False
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.parquet(path)
     return True
 

@@ -49,6 +49,8 @@ SCHEMAS: dict[str, str] = {
         "transaction_id STRING, date DATE, currency_code STRING, item_name STRING, item_category STRING, "
         "item_category3 STRING, item_category4 STRING, item_variant STRING, item_revenue DOUBLE, property_id STRING"
     ),
+    "basket_donors": "transaction_id STRING, donor_id STRING",
+    "device_emails": "user_pseudo_id STRING, email_hash STRING, seen_at TIMESTAMP",
     "venues": (
         "business_id STRING, name STRING, city STRING, stars DOUBLE, review_count BIGINT, categories STRING, "
         "attributes MAP<STRING, STRING>, checkin_dates STRING"
@@ -115,6 +117,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` at ``path``, which may be one file or a folder that files land in."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A pattern that matches the path alone: a plain path to a single file is not accepted as a stream source.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 class Tables:
     """Lazy accessor for the raw tables under one folder: ``Tables(spark, root).gifts``."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from funnelcake.functions.urls import event_param
 from funnelcake.plans.quality import METRIC_COLUMNS
 from funnelcake.session import ensure_checkpoint_dir
-from funnelcake.sources.tables import SCHEMAS
+from funnelcake.sources.tables import stream_table, table_path
 
 DISTINCT_METRICS = ["users", "user_ids", "transactions", "sessions", "user_sessions"]
 
@@ -49,14 +49,9 @@ def _batch_writer(keys_path: str, revenue_path: str):
 
 
 def start_daily_metrics(spark: SparkSession, source: str, store: str, checkpoint: str,
-                        files_per_batch: int | None = None, pattern: str | None = None):
-    """Start the continuous job over the event shard files in folder ``source`` (optionally matching ``pattern``)."""
-    reader = spark.readStream.schema(SCHEMAS["web_events"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return (reader.parquet(source).writeStream
+                        files_per_batch: int | None = None):
+    """Start the continuous job over the event shard files at ``source``, one file or a folder."""
+    return (stream_table(spark, source, "web_events", files_per_batch).writeStream
             .foreachBatch(_batch_writer(f"{store}/keys", f"{store}/revenue"))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -73,9 +68,9 @@ def read_daily_metrics(spark: SparkSession, store: str) -> DataFrame:
 
 
 def daily_metrics_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                         pattern: str | None = None) -> DataFrame:
-    """Run the stream over the shard files landed so far in folder ``source``; return the metrics."""
-    query = start_daily_metrics(spark, source, store, checkpoint, pattern=pattern)
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream over the shard files landed so far at ``source``; return the metrics."""
+    query = start_daily_metrics(spark, source, store, checkpoint, files_per_batch)
     query.awaitTermination()
     return read_daily_metrics(spark, store)
 
@@ -83,4 +78,4 @@ def daily_metrics_stream(spark: SparkSession, source: str, store: str, checkpoin
 def stream_daily_metrics_query(spark: SparkSession, root: str) -> DataFrame:
     """Fresh continuous run over the event shards under ``root`` into the shared checkpoint folder."""
     base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stream_daily_metrics/{uuid.uuid4().hex}"
-    return daily_metrics_stream(spark, root, f"{base}/store", f"{base}/checkpoint", pattern="web_events.parquet")
+    return daily_metrics_stream(spark, table_path(root, "web_events"), f"{base}/store", f"{base}/checkpoint")

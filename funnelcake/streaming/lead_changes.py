@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from funnelcake.operators.frames import null_safe_anti_join
 from funnelcake.plans.leads import LEAD_KEY, leads_landing_flatten
 from funnelcake.session import ensure_checkpoint_dir
-from funnelcake.sources.sinks import target_exists
-from funnelcake.sources.tables import SCHEMAS
+from funnelcake.sources.sinks import path_exists
+from funnelcake.sources.tables import stream_table, table_path
 
 CHANGE_COLUMNS = ["id", "person_id", "update_time", "lead_status", "value_amount", "value_currency", "label_ids"]
 
@@ -36,8 +36,9 @@ def _batch_writer(target: str):
         spark = batch.sparkSession
         rows = leads_landing_flatten(batch, keep_page_key=True)
         fresh = earliest_per_lead(rows)
-        if target_exists(spark, target):
-            stored = spark.read.parquet(target).filter(F.col("batch_id") != batch_id)
+        if path_exists(spark, target):
+            stored = (spark.read.schema(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema)
+                      .parquet(target).filter(F.col("batch_id") != batch_id))
             fresh = null_safe_anti_join(fresh, stored, LEAD_KEY)
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -46,22 +47,17 @@ def _batch_writer(target: str):
 
 
 def start_lead_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = None, pattern: str | None = None):
-    """Start the continuous load over the landed page files in folder ``source`` (optionally matching ``pattern``)."""
-    reader = spark.readStream.schema(SCHEMAS["lead_pages"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(source)
+                       files_per_batch: int | None = None):
+    """Start the continuous load over the landed page files at ``source``, one file or a folder."""
+    stream = stream_table(spark, source, "lead_pages", files_per_batch)
     return (stream.writeStream.foreachBatch(_batch_writer(target))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def lead_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
-                 pattern: str | None = None) -> DataFrame:
-    """Run the stream over everything landed so far in folder ``source`` and return the stored changes."""
-    query = start_lead_changes(spark, source, target, checkpoint, pattern=pattern)
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream over everything landed so far at ``source`` and return the stored changes."""
+    query = start_lead_changes(spark, source, target, checkpoint, files_per_batch)
     query.awaitTermination()
     return spark.read.parquet(target).select(*CHANGE_COLUMNS)
 
@@ -69,4 +65,4 @@ def lead_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
 def stream_lead_changes_query(spark: SparkSession, root: str) -> DataFrame:
     """Fresh continuous load of the landed pages under ``root`` into the shared checkpoint folder."""
     base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stream_lead_changes/{uuid.uuid4().hex}"
-    return lead_changes(spark, root, f"{base}/table", f"{base}/checkpoint", pattern="lead_pages.parquet")
+    return lead_changes(spark, table_path(root, "lead_pages"), f"{base}/table", f"{base}/checkpoint")

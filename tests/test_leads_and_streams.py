@@ -10,7 +10,7 @@ def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
-def test_landing_flatten_follows_pagination(spark, sf001):
+def test_landing_flatten_gives_every_record(spark, sf001):
     pages = Tables(spark, sf001).lead_pages
     flat = ld.leads_landing_flatten(pages)
     assert flat.count() == pages.select(F.sum(F.size("data"))).first()[0]
@@ -36,25 +36,25 @@ def test_incremental_load_matches_loop_and_is_idempotent(spark, sf001, scratch_d
 
 
 def test_stream_lead_changes_restart_has_no_duplicates(spark, sf001, scratch_dir):
-    out = lead_changes.lead_changes(spark, sf001, f"{scratch_dir}/t", f"{scratch_dir}/c", "lead_pages.parquet")
+    out = lead_changes.lead_changes(spark, f"{sf001}/lead_pages.parquet", f"{scratch_dir}/t", f"{scratch_dir}/c")
     n = out.count()
     assert n == out.select(*ld.LEAD_KEY).distinct().count()
-    again = lead_changes.lead_changes(spark, sf001, f"{scratch_dir}/t", f"{scratch_dir}/c", "lead_pages.parquet")
+    again = lead_changes.lead_changes(spark, f"{sf001}/lead_pages.parquet", f"{scratch_dir}/t", f"{scratch_dir}/c")
     assert again.count() == n
     flat = ld.leads_landing_flatten(Tables(spark, sf001).lead_pages)
     assert n == flat.select(*ld.LEAD_KEY).distinct().count()
 
 
 def test_stream_daily_metrics_equals_batch(spark, sf001, scratch_dir):
-    streamed = daily_metrics.daily_metrics_stream(spark, sf001, f"{scratch_dir}/s", f"{scratch_dir}/c",
-                                                  "web_events.parquet")
+    streamed = daily_metrics.daily_metrics_stream(spark, f"{sf001}/web_events.parquet", f"{scratch_dir}/s",
+                                                  f"{scratch_dir}/c")
     batch = qa.daily_export_metrics_query(spark, sf001)
     cols = qa.METRIC_COLUMNS
     def norm(rows):
         return [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in rows]
     assert norm(_rows(streamed, cols)) == norm(_rows(batch, cols))
-    again = daily_metrics.daily_metrics_stream(spark, sf001, f"{scratch_dir}/s", f"{scratch_dir}/c",
-                                               "web_events.parquet")
+    again = daily_metrics.daily_metrics_stream(spark, f"{sf001}/web_events.parquet", f"{scratch_dir}/s",
+                                                  f"{scratch_dir}/c")
     assert norm(_rows(again, cols)) == norm(_rows(batch, cols))
 
 
@@ -93,3 +93,40 @@ def test_one_pass_incremental_load_equals_run_by_run(spark, sf001):
     assert got.columns == want.columns
     assert "title" in got.columns and "owner_id" in got.columns
     assert _rows(got, got.columns) == _rows(want, want.columns)
+
+
+def test_longer_refetch_of_one_day_keeps_all_records(spark, sf001):
+    pages = Tables(spark, sf001).lead_pages
+    # A second fetch of the same day whose pages go on behind the first fetch's last one.
+    later = pages.withColumn("additional_data", F.struct(F.struct(
+        F.lit(500).cast("bigint").alias("start"), F.lit(500).cast("bigint").alias("limit"),
+        F.lit(True).alias("more_items_in_collection"), F.lit(1000).cast("bigint").alias("next_start")
+    ).alias("pagination")))
+    both = pages.union(later)
+    assert ld.leads_landing_flatten(both).count() == 2 * ld.leads_landing_flatten(pages).count()
+    assert ld.incomplete_runs(both).count() == pages.select("status", F.to_date("fetched_at")).distinct().count()
+
+
+def test_column_first_filled_later_is_added_to_the_table(spark, scratch_dir):
+    # Made-up leads: the second load brings a column that the first one did not have.
+    first = spark.createDataFrame([("1", 1, "a")], "id string, person_id long, update_time string")
+    second = spark.createDataFrame([("1", 1, "a", "x"), ("2", None, "b", "mail")],
+                                   "id string, person_id long, update_time string, utm_source_lead string")
+    target = f"{scratch_dir}/leads"
+    assert ld.append_new_leads(spark, first, target) == 1
+    assert ld.append_new_leads(spark, second, target) == 1
+    assert ld.append_new_leads(spark, second, target) == 0
+    rows = {r.id: r.utm_source_lead for r in ld.read_leads(spark, target).collect()}
+    assert rows == {"1": None, "2": "mail"}
+
+
+def test_streams_read_a_folder_in_several_batches(spark, sf001, scratch_dir):
+    tables = Tables(spark, sf001)
+    for name, rows in (("web_events", tables.web_events), ("lead_pages", tables.lead_pages)):
+        rows.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    metrics = daily_metrics.daily_metrics_stream(spark, f"{scratch_dir}/web_events.parquet", f"{scratch_dir}/m",
+                                                 f"{scratch_dir}/mc", files_per_batch=1)
+    assert metrics.agg(F.sum("users")).first() == qa.daily_export_metrics_query(spark, sf001).agg(F.sum("users")).first()
+    changes = lead_changes.lead_changes(spark, f"{scratch_dir}/lead_pages.parquet", f"{scratch_dir}/l",
+                                        f"{scratch_dir}/lc", files_per_batch=1)
+    assert changes.count() == ld.leads_landing_flatten(tables.lead_pages).select(*ld.LEAD_KEY).distinct().count()
