@@ -251,7 +251,12 @@ f AS (
   FROM d),
 u AS (SELECT user_pseudo_id, arg_min(raw_user_id, (event_timestamp, raw_user_id)) AS user_id
       FROM f WHERE raw_user_id IS NOT NULL GROUP BY user_pseudo_id),
-w AS (SELECT DISTINCT f.* EXCLUDE (raw_user_id, event_timestamp), u.user_id FROM f LEFT JOIN u USING (user_pseudo_id)),
+w AS (SELECT f.* EXCLUDE (raw_user_id, event_timestamp), u.user_id FROM f LEFT JOIN u USING (user_pseudo_id)
+      QUALIFY row_number() OVER (
+        PARTITION BY brand, event_date, event_name, event_time, f.user_pseudo_id, user_id, first_touch_time, session_id,
+                     page_location, revenue
+        ORDER BY lc_source NULLS LAST, lc_medium NULLS LAST, lc_campaign NULLS LAST,
+                 default_channel_group NULLS LAST) = 1),
 p AS (SELECT *,
         CASE WHEN contains(page_location, 'utm_source=') THEN regexp_extract(page_location, 'utm_source=([^&]*)', 1) END AS e_source,
         CASE WHEN contains(page_location, 'utm_medium=') THEN regexp_extract(page_location, 'utm_medium=([^&]*)', 1) END AS e_medium,

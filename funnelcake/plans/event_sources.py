@@ -23,6 +23,9 @@ from funnelcake.sources.tables import Tables
 FLAT_COLUMNS = ["brand", "event_date", "event_name", "event_time", "user_pseudo_id", "user_id", "first_touch_time",
                 "session_id", "property_client_id", "page_location", "revenue"]
 
+LAST_CLICK = ["last_click_source", "last_click_medium", "last_click_campaign", "default_channel_group"]
+ACQUISITION = ["user_campaign_name", "user_medium", "user_source"]
+
 
 def daily_shards(events: DataFrame) -> DataFrame:
     """Rows of daily shards only (suffix without 'intraday', any case)."""
@@ -86,8 +89,16 @@ def flatten_events(events: DataFrame) -> DataFrame:
 
 
 def _wide_events(events: DataFrame) -> DataFrame:
-    """Flattened events that also carry last-click and acquisition fields, distinct."""
-    return _backfill_user_id(_with_flat_columns(daily_shards(events))).distinct()
+    """One row per distinct flattened event, with its last-click and acquisition fields.
+
+    Where copies of one event differ in these fields, the smallest combination counts, NULLs last.
+    """
+    rows = _backfill_user_id(_with_flat_columns(daily_shards(events)))
+    smallest = lambda columns: F.min(F.struct(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))]))
+    picked = rows.groupBy(*FLAT_COLUMNS).agg(smallest(LAST_CLICK).alias("_click"),
+                                             smallest(ACQUISITION).alias("_acquisition"))
+    return picked.select(*FLAT_COLUMNS, *[F.col(f"_click.{c}") for c in LAST_CLICK],
+                         *[F.col(f"_acquisition.{c}") for c in ACQUISITION])
 
 
 def with_url_params(df: DataFrame, url_col: str = "page_location",
@@ -157,7 +168,8 @@ def channel_grouping(events: DataFrame) -> DataFrame:
 def run_build_event_sources(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Whole source job: build the event-sources table and overwrite ``target``."""
     from funnelcake.sources.sinks import overwrite_table
-    overwrite_table(event_sources(Tables(spark, root).web_events), target, partition_by=["event_date"])
+    overwrite_table(event_sources(Tables(spark, root).web_events), target, partition_by=["event_date"],
+                    keep_others=False)
     return spark.read.parquet(target)
 
 

@@ -84,3 +84,18 @@ def test_session_utm_first_value_in_session(spark):
     assert out[("u1", None, t(2024, 1, 1, 8))].utm_source == "n"
     assert out[("u2", 1, t(2024, 1, 1))].utm_source == ""
     assert all(r.utm_medium is None and r.utm_campaign == "c" for r in out.values())
+
+
+def test_copies_with_other_acquisition_or_click_fields_are_one_event(spark, sf001):
+    from pyspark.sql import functions as F
+    from funnelcake.plans import event_sources
+    from funnelcake.sources.tables import Tables
+    events = Tables(spark, sf001).web_events
+    # Made-up copies that differ in the user's first acquisition and have no last click.
+    copies = events.withColumn("traffic_source", F.struct(F.lit("n").alias("name"), F.lit("m").alias("medium"),
+                                                          F.lit("s").alias("source"))).withColumn(
+        "session_traffic_source_last_click",
+        F.lit(None).cast(events.schema["session_traffic_source_last_click"].dataType))
+    both = event_sources.session_sources(events.union(copies))
+    assert both.count() == event_sources.flatten_events(events).count()
+    assert both.exceptAll(event_sources.session_sources(events)).count() == 0
