@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcake.operators.fitting import fit_concurrently
+from funnelcake.session import ensure_checkpoint_dir
 from funnelcake.sources.tables import Tables
 
 CATEGORICALS = ["device_category", "os", "city", "landing_page_path", "source", "medium"]
@@ -37,11 +38,12 @@ FOLDS = 3
 
 
 def _encoders(cols: list[str], drop_last: bool):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in cols]
+    """One indexer for all columns, whose last index stands for NULL and unseen values, and their one-hot encoder."""
+    indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_index" for c in cols], handleInvalid="keep",
+                            stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in cols], outputCols=[f"{c}_vec" for c in cols],
-                            dropLast=drop_last, handleInvalid="keep")
-    return indexers, encoder
+                            dropLast=drop_last)
+    return indexer, encoder
 
 
 def funnel_feature_vectors(users: DataFrame) -> DataFrame:
@@ -53,12 +55,12 @@ def funnel_feature_vectors(users: DataFrame) -> DataFrame:
     filled = users.withColumns({
         **{f"missing_{d}": F.col(d).isNull().cast("int") for d in DURATIONS},
         **{f"{d}_filled": F.coalesce(F.col(d), F.lit(0.0)) for d in DURATIONS}})
-    indexers, encoder = _encoders(CATEGORICALS, drop_last=False)
+    indexer, encoder = _encoders(CATEGORICALS, drop_last=False)
     treatment = StringIndexer(inputCol="campaign_name", outputCol="treatment_index",
                               stringOrderType="frequencyDesc", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICALS] + [f"{d}_filled" for d in DURATIONS]
                                 + [f"missing_{d}" for d in DURATIONS], outputCol="features")
-    model = Pipeline(stages=[*indexers, encoder, treatment, assembler]).fit(filled)
+    model = Pipeline(stages=[indexer, encoder, treatment, assembler]).fit(filled)
     out = model.transform(filled)
     return out.select(
         "user_pseudo_id", "campaign_name", F.col("treatment_index").cast("int"),
@@ -82,9 +84,9 @@ def campaign_lift_summary(users: DataFrame, control: str = CONTROL) -> DataFrame
 
 
 def _design(users: DataFrame) -> DataFrame:
-    indexers, encoder = _encoders(CATEGORICALS, drop_last=True)
+    indexer, encoder = _encoders(CATEGORICALS, drop_last=True)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICALS], outputCol="x")
-    return Pipeline(stages=[*indexers, encoder, assembler]).fit(users).transform(users)
+    return Pipeline(stages=[indexer, encoder, assembler]).fit(users).transform(users)
 
 
 def _nuisance_jobs(data: DataFrame, label: str) -> list:
@@ -111,12 +113,13 @@ def stage_lift_estimates(users: DataFrame, treated: str = TREATED, control: str
     """
     pair = (users.filter(F.col("campaign_name").isin(treated, control))
             .withColumn("_t", (F.col("campaign_name") == treated).cast("double"))
-            .withColumn("_fold", F.abs(F.xxhash64("user_pseudo_id")) % FOLDS))
+            .withColumn("_fold", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(FOLDS))))
     for k in STAGES:
         pair = pair.withColumn(f"_y{k}", F.col(f"reached_stage_{k}").cast("double"))
     data = _design(pair).select("user_pseudo_id", "campaign_name", "_fold", "_t", "x",
                                 *[f"_y{k}" for k in STAGES])
-    data = data.checkpoint(eager=True) if data.sparkSession.sparkContext.getCheckpointDir() else data.cache()
+    ensure_checkpoint_dir(users.sparkSession)
+    data = data.checkpoint()
     labels = ["_t", *[f"_y{k}" for k in STAGES]]
     fitted = fit_concurrently([job for label in labels for job in _nuisance_jobs(data, label)], parallelism)
     models = {label: fitted[i * FOLDS:(i + 1) * FOLDS] for i, label in enumerate(labels)}

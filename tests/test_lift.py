@@ -15,7 +15,8 @@ def test_feature_vectors(spark, sf001):
     top = users.groupBy("campaign_name").count().orderBy(F.desc("count"), "campaign_name").first()[0]
     assert out.filter(F.col("treatment_index") == 0).select("campaign_name").distinct().first()[0] == top
     assert out.filter((F.col("missing_days_ad_to_stage2") == 1) & (F.col("days_ad_to_stage2") != 0)).count() == 0
-    assert out.select(F.size("features").alias("n")).distinct().count() == 1
+    categories = sum(users.select(c).filter(F.col(c).isNotNull()).distinct().count() + 1 for c in lift.CATEGORICALS)
+    assert [r.n for r in out.select(F.size("features").alias("n")).distinct().collect()] == [categories + 6]
 
 
 def test_stage_lift_recovers_observed_difference(spark, sf001):
