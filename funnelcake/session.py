@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so that dates cut at UTC midnight, AQE so
@@ -48,12 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, making it known to the SparkContext.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used
-    as is.  Only when it is unset (a local or test session) is a fresh
-    private folder created and set for this session.
+    as is.  Only in a local session without it is a fresh private folder
+    created and set; elsewhere executors would not see each other's files.
     """
     folder = checkpoint_dir(spark)
     if not folder:
-        import tempfile
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="funnelcake-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
