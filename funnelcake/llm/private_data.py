@@ -126,7 +126,7 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that shows only in the normalised text, as spans of the source text."""
+    """Personal data that shows only in the normalised text, or reaches further there, as spans of the source text."""
     clean, stretches = normalised(text)
     if clean == text:
         return []
@@ -145,7 +145,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     taken = {kind: [(s, e) for k, s, e in plain if k == kind] for kind in KINDS}
     for kind, start, end in plain_spans(clean):
         start, end = to_source(start, False), to_source(end, True)
-        if not any(s < end and start < e for s, e in taken[kind]):
+        if not any(s <= start and end <= e for s, e in taken[kind]):
             spans.append((kind, start, end))
     return spans
 

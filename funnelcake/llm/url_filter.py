@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 BLOCK, ALLOW = "block", "allow"
 RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
@@ -43,7 +44,7 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.array_max(F.array(*found))
 
 
-@F.pandas_udf(", ".join(f"{name} double" for name in LEXICAL))
+@F.pandas_udf(StructType([StructField(name, DoubleType()) for name in LEXICAL]))
 def lexical_features(urls: pd.Series, hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
     """Length, depth, digit ratio, character entropy, parameter count and the shape of the host."""
     rows = []
