@@ -157,7 +157,8 @@ def test_private_data_plain_and_disguised(spark):
     clean = {i: row["clean_text"] for i, row in rows.items()}
     assert clean == {0: "mail [EMAIL], [PHONE] or 10.0.0.300 and [IP]", 1: "[EMAIL]", 2: "[EMAIL]", 3: "card [CARD]",
                      4: None, 5: "", 6: "[PHONE]", 7: "meet at noon", 8: texts[8]}
-    assert [s["disguised"] for i in (0, 1, 2) for s in rows[i]["spans"]] == [False] * 3 + [True] * 2
+    # The plain part of a disguised address stays a span of its own.
+    assert [s["disguised"] for i in (0, 1, 2) for s in rows[i]["spans"]] == [False] * 3 + [True] * 2 + [False]
 
 
 def test_toxic_texts_score_higher(spark, documents):
