@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -130,22 +131,23 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     clean, stretches = normalised(text)
     if clean == text:
         return []
-    spans = []
+    spans, starts = [], [start for start, *_ in stretches]
 
     def to_source(place: int, is_end: bool) -> int:
-        moved = 0
-        for start, end, source_start, source_end in stretches:
-            if place < start or place == start and is_end:
-                break
-            if place < end or place == end and is_end:
-                return source_end if is_end else source_start
-            moved = source_end - end
-        return place + moved
+        # The last stretch that begins before the place; a start may also be where a stretch begins.
+        at = (bisect_left if is_end else bisect_right)(starts, place) - 1
+        if at < 0:
+            return place
+        _, end, source_start, source_end = stretches[at]
+        if place < end or place == end and is_end:
+            return source_end if is_end else source_start
+        return place + source_end - end
 
     taken = {kind: [(s, e) for k, s, e in plain if k == kind] for kind in KINDS}
     for kind, start, end in plain_spans(clean):
         start, end = to_source(start, False), to_source(end, True)
-        if not any(s <= start and end <= e for s, e in taken[kind]):
+        before = bisect_right(taken[kind], start, key=lambda span: span[0]) - 1
+        if before < 0 or taken[kind][before][1] < end:
             spans.append((kind, start, end))
     return spans
 
