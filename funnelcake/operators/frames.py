@@ -1,5 +1,5 @@
 """Reusable DataFrame operators: ordered concatenation, distributed global
-ranking, top-k per group, null-safe anti join, union of many frames."""
+ranking, top-k per group, null-safe anti join."""
 
 from __future__ import annotations
 
@@ -67,8 +67,3 @@ def null_safe_anti_join(new: DataFrame, old: DataFrame, keys: list[str]) -> Data
     """Rows of ``new`` whose key tuple (NULL equal to NULL) is absent from ``old``."""
     cond = reduce(lambda a, b: a & b, [new[k].eqNullSafe(old[k]) for k in keys])
     return new.join(old.select(*keys), cond, "left_anti")
-
-
-def union_all(frames: list[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Stack frames by column name (missing columns become NULL when allowed)."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), frames)

@@ -21,9 +21,11 @@ from funnelcake.session import ensure_checkpoint_dir
 
 
 def running_total(df: DataFrame, group: list[str], order: list[Column], weight: str,
-                  name: str = "running_total") -> DataFrame:
+                  name: str = "running_total", total: str | None = None) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over rows of the same ``group`` up to and including this row.
 
+    ``total``, if given, names a further column for the sum over the whole group.
+
     Rows are range-partitioned by (group, order), pinned by a reliable
     checkpoint so both passes see the same partitions, summed within each
     partition and shifted by the sums of the same group in earlier partitions
@@ -36,29 +38,24 @@ def running_total(df: DataFrame, group: list[str], order: list[Column], weight:
                .checkpoint(eager=True))
     sums = ordered.groupBy(*group, "_part").agg(F.sum(weight).alias("_s"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*group, "_part", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = sums.select(*group, "_part", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_offset"),
+                          *([F.sum("_s").over(Window.partitionBy(*group)).alias(total)] if total else []))
     within = F.sum(weight).over(Window.partitionBy("_part", *group).orderBy(*order)
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Offsets hold one row per (group, partition): bounded by groups x shuffle partitions.
-    return (ordered.join(F.broadcast(offsets), [*group, "_part"])
+    # No broadcast hint: there may be many groups, and the window needs the rows dealt by the join's keys anyway.
+    return (ordered.join(offsets, [*group, "_part"])
             .withColumn(name, within + F.col("_offset"))
             .drop("_part", "_offset"))
 
 
-def exact_quantiles(df: DataFrame, columns: dict[str, str], probs: list[float]) -> DataFrame:
-    """One row; for each ``alias -> column`` an array of its quantiles at ``probs``.
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """``group`` and ``quantiles``, an array at ``probs`` of the double column ``value``, for each group with values.
 
-    NULL and NaN values are skipped; an all-NULL column gives a NULL array, as ``percentile`` does.
+    NULL and NaN values are skipped, and so are rows whose ``group`` is NULL.
     """
-    names = list(columns)
-    stacked = (df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_k"), F.col(columns[a]).cast("double").alias("_v"))
-        for i, a in enumerate(names)])).alias("_s"))
-        .select("_s._k", "_s._v").filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    hist = stacked.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_w"))
-    ranked = running_total(hist, ["_k"], [F.col("_v")], "_w", "_cum")
-    sizes = ranked.groupBy("_k").agg(F.max("_cum").alias("_n"))
-    rows = ranked.join(F.broadcast(sizes), "_k")
+    hist = (df.filter(F.col(value).isNotNull() & ~F.isnan(value))
+            .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w")))
+    ranked = running_total(hist, [group], [F.col(value)], "_w", "_cum", "_n")
     first_rank = F.col("_cum") - F.col("_w")          # 0-based rank of the row's first copy
 
     def covers(rank: Column) -> Column:
@@ -67,15 +64,26 @@ def exact_quantiles(df: DataFrame, columns: dict[str, str], probs: list[float])
     aggs = []
     for j, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(p)
-        aggs += [F.max(F.when(covers(F.floor(pos)), F.col("_v"))).alias(f"_lo{j}"),
-                 F.max(F.when(covers(F.ceil(pos)), F.col("_v"))).alias(f"_hi{j}")]
-    picked = rows.groupBy("_k").agg(F.max("_n").alias("_n"), *aggs)
+        aggs += [F.max(F.when(covers(F.floor(pos)), F.col(value))).alias(f"_lo{j}"),
+                 F.max(F.when(covers(F.ceil(pos)), F.col(value))).alias(f"_hi{j}")]
+    picked = ranked.groupBy(group).agg(F.max("_n").alias("_n"), *aggs)
 
-    def value(j: int, p: float) -> Column:
+    def quantile(j: int, p: float) -> Column:
         pos = (F.col("_n") - 1) * F.lit(p)
         lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
         blend = (F.ceil(pos) - pos) * lo + (pos - F.floor(pos)) * hi
         return F.when(F.floor(pos) == F.ceil(pos), lo).when(lo == hi, lo).otherwise(blend)
 
-    per_column = picked.select("_k", F.array(*[value(j, p) for j, p in enumerate(probs)]).alias("_q"))
-    return per_column.agg(*[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(a) for i, a in enumerate(names)])
+    return picked.select(group, F.array(*[quantile(j, p) for j, p in enumerate(probs)]).alias("quantiles"))
+
+
+def exact_quantiles(df: DataFrame, columns: dict[str, str], probs: list[float]) -> DataFrame:
+    """One row; for each ``alias -> column`` an array of its quantiles at ``probs``.
+
+    NULL and NaN values are skipped; an all-NULL column gives a NULL array, as ``percentile`` does.
+    """
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_k"), F.col(column).cast("double").alias("_v"))
+        for i, column in enumerate(columns.values())])))
+    return grouped_quantiles(stacked, "_k", "_v", probs).agg(*[
+        F.max(F.when(F.col("_k") == i, F.col("quantiles"))).alias(name) for i, name in enumerate(columns)])

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcake.operators.fitting import fit_concurrently
+from funnelcake.operators.quantiles import grouped_quantiles
 from funnelcake.session import ensure_checkpoint_dir
 from funnelcake.sources.tables import Tables
 
@@ -71,10 +72,14 @@ def funnel_feature_vectors(users: DataFrame) -> DataFrame:
 
 def campaign_lift_summary(users: DataFrame, control: str = CONTROL) -> DataFrame:
     """Observed stage reach rates per campaign and their difference from the control campaign."""
-    per = users.groupBy("campaign_name").agg(
-        F.count(F.lit(1)).alias("users"),
-        *[F.avg(f"reached_stage_{k}").alias(f"rate_{k}") for k in STAGES],
-        F.median("days_ad_to_stage2").alias("median_days_ad_to_stage2"))
+    # A struct is never NULL, so users without a campaign keep their group in the join.
+    campaign = F.struct("campaign_name").alias("campaign")
+    rates = users.groupBy(campaign).agg(
+        F.count(F.lit(1)).alias("users"), *[F.avg(f"reached_stage_{k}").alias(f"rate_{k}") for k in STAGES])
+    days = users.select(campaign, F.col("days_ad_to_stage2").cast("double").alias("days"))
+    per = rates.join(grouped_quantiles(days, "campaign", "days", [0.5]), "campaign", "left").select(
+        "campaign.campaign_name", "users", *[f"rate_{k}" for k in STAGES],
+        F.col("quantiles")[0].alias("median_days_ad_to_stage2"))
     ctrl = per.filter(F.col("campaign_name") == control).select(
         *[F.col(f"rate_{k}").alias(f"_c{k}") for k in STAGES])
     joined = per.join(F.broadcast(ctrl), how="left")

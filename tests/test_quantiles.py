@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from funnelcake.operators.quantiles import exact_quantiles, running_total
+from funnelcake.operators.quantiles import exact_quantiles, grouped_quantiles, running_total
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -29,6 +29,16 @@ def test_matches_spark_percentile_with_ties_and_nulls(spark):
             assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (c, got[c], want[c])
 
 
+def test_quantiles_of_groups_match_spark_percentile(spark):
+    rng = random.Random(8)
+    df = spark.createDataFrame([(rng.choice("aaab"), rng.choice([None, 1.0, 2.0, rng.random() * 9])) for _ in range(900)]
+                               + [("none", None)], "g STRING, x DOUBLE").repartition(5)
+    got = {r.g: r.quantiles for r in grouped_quantiles(df, "g", "x", PROBS).collect()}
+    want = {r.g: r.q for r in df.where("x IS NOT NULL").groupBy("g").agg(F.percentile("x", PROBS).alias("q")).collect()}
+    assert got.keys() == want.keys() == {"a", "b"}
+    assert all(abs(a - b) < 1e-9 for g in want for a, b in zip(got[g], want[g]))
+
+
 def test_all_null_column_gives_null(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "x DOUBLE, y DOUBLE")
     row = exact_quantiles(df, {"x": "x", "y": "y"}, [0.5]).collect()[0]
