@@ -42,9 +42,14 @@ def in_known_languages(spark: SparkSession, documents: DataFrame, root: str) ->
 
 
 def one_of_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate group, and documents without an id."""
-    repeats = near_duplicates(documents).where("doc_id != component_id").select("doc_id")
-    return documents.join(repeats, "doc_id", "left_anti").select(documents.columns)
+    """Keep the document of the smallest id of each near-duplicate group, and documents without an id.
+
+    The ids to drop are stored first.  Spark then knows their size: it broadcasts them if they are few, so that the
+    texts stay where they are, and shuffles otherwise.
+    """
+    folder = f"{ensure_checkpoint_dir(spark)}/repeats-{uuid.uuid4().hex}"
+    near_duplicates(documents).where("doc_id != component_id").select("doc_id").write.parquet(folder)
+    return documents.join(spark.read.parquet(folder), "doc_id", "left_anti").select(documents.columns)
 
 
 def without_private_data(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
