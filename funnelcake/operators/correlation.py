@@ -1,4 +1,4 @@
-"""Correlation tables (one aggregate pass) and column profiles.
+"""Correlation tables (one aggregate pass) and column profiles (one value histogram).
 
 Each pair uses exactly the rows where both columns are filled (pairwise
 complete).  Results are unpivoted from the single aggregate row with
@@ -7,11 +7,13 @@ complete).  Results are unpivoted from the single aggregate row with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType, ShortType, ByteType
+from pyspark.sql.types import (ArrayType, BinaryType, ByteType, DoubleType, FloatType, IntegerType, LongType, MapType,
+                               ShortType, StructField, StructType)
 
-from funnelcake.operators.quantiles import exact_quantiles
+from funnelcake.operators.quantiles import histogram_quantiles
+from funnelcake.session import ensure_checkpoint_dir
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
@@ -66,33 +68,45 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     return row.select(F.inline(F.array(*structs)))
 
 
+def _value_text(field: StructField) -> Column:
+    """Text that two values of a column share only if they are equal; '' for fractions, which compare as numbers."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (FloatType, DoubleType)):
+        return F.when(c.isNotNull(), F.lit(""))
+    if isinstance(field.dataType, BinaryType):
+        return F.hex(c)
+    if isinstance(field.dataType, (StructType, ArrayType, MapType)):
+        return F.when(c.isNotNull(), F.to_json(F.struct(c), {
+            "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per top-level column: type, NULLs, distinct values, quartiles and mean of numbers."""
+    """One row per top-level column: type, NULLs, distinct values, quartiles and mean of numbers.
+
+    All columns' values are counted in one histogram of (column, value), stored once: distinct values are its rows per
+    column, and quartiles come from its running totals.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for k, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{k}"))
-        aggs.append(F.count_distinct(c).alias(f"d{k}"))
-        if isinstance(f.dataType, NumericType) and isinstance(f.dataType, NUMERIC_TYPES):
-            x = c.cast("double")
-            aggs += [F.min(x).alias(f"lo{k}"), F.max(x).alias(f"hi{k}"), F.avg(x).alias(f"m{k}")]
-    row = df.agg(*aggs)
-    numbers = {f"q{k}": f"`{f.name}`" for k, f in enumerate(fields) if isinstance(f.dataType, NUMERIC_TYPES)}
-    if numbers:
-        row = row.crossJoin(exact_quantiles(df, numbers, [0.25, 0.5, 0.75]))
-    structs = []
+    numeric = [isinstance(f.dataType, NUMERIC_TYPES) for f in fields]
     none = F.lit(None).cast("double")
-    for k, f in enumerate(fields):
-        numeric = isinstance(f.dataType, NUMERIC_TYPES)
-        structs.append(F.struct(
-            F.lit(k + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"), F.col("_rows").alias("rows"),
-            F.col(f"n{k}").cast("bigint").alias("nulls"), F.col(f"d{k}").cast("bigint").alias("distinct_values"),
-            (F.col(f"lo{k}") if numeric else none).alias("min"),
-            (F.col(f"q{k}")[0] if numeric else none).alias("q1"),
-            (F.col(f"q{k}")[1] if numeric else none).alias("median"),
-            (F.col(f"q{k}")[2] if numeric else none).alias("q3"),
-            (F.col(f"hi{k}") if numeric else none).alias("max"),
-            (F.col(f"m{k}") if numeric else none).alias("mean")))
-    return row.select(F.inline(F.array(*structs)))
+    numbers = [F.col(f"`{f.name}`").cast("double") if is_number else none for f, is_number in zip(fields, numeric)]
+    ensure_checkpoint_dir(df.sparkSession)
+    histogram = (df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("column"), _value_text(f).alias("text"), numbers[k].alias("number"))
+        for k, f in enumerate(fields)])))
+        .filter(F.col("text").isNotNull()).groupBy("column", "text", "number").agg(F.count("*").alias("copies"))
+        .checkpoint())
+    quartiles = histogram_quantiles(histogram, "column", "number", "copies", [0.25, 0.5, 0.75])
+    values = (histogram.groupBy("column").agg(F.count("*").alias("distinct_values"))
+              .join(quartiles, "column", "left"))
+    facts = df.agg(F.array(*[F.struct(
+        F.lit(k).alias("column"), F.lit(f.name).alias("column_name"),
+        F.lit(f.dataType.simpleString()).alias("data_type"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(f"`{f.name}`").isNull()).alias("nulls"), F.min(numbers[k]).alias("min"),
+        F.max(numbers[k]).alias("max"), F.avg(numbers[k]).alias("mean")) for k, f in enumerate(fields)]).alias("facts"))
+    return facts.select(F.inline("facts")).join(values, "column", "left").select(
+        (F.col("column") + 1).alias("ordinal"), "column_name", "data_type", "rows", "nulls",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"), "min",
+        F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"),
+        "max", "mean").orderBy("ordinal")

@@ -53,10 +53,14 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float])
 
     NULL and NaN values are skipped, and so are rows whose ``group`` is NULL.
     """
-    hist = (df.filter(F.col(value).isNotNull() & ~F.isnan(value))
-            .groupBy(group, value).agg(F.count(F.lit(1)).alias("_w")))
-    ranked = running_total(hist, [group], [F.col(value)], "_w", "_cum", "_n")
-    first_rank = F.col("_cum") - F.col("_w")          # 0-based rank of the row's first copy
+    return histogram_quantiles(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_w")), group, value, "_w", probs)
+
+
+def histogram_quantiles(hist: DataFrame, group: str, value: str, weight: str, probs: list[float]) -> DataFrame:
+    """``grouped_quantiles`` of values that are counted already: ``weight`` says how often each occurs."""
+    counted = hist.filter(F.col(value).isNotNull() & ~F.isnan(value))
+    ranked = running_total(counted, [group], [F.col(value)], weight, "_cum", "_n")
+    first_rank = F.col("_cum") - F.col(weight)        # 0-based rank of the row's first copy
 
     def covers(rank: Column) -> Column:
         return (first_rank <= rank) & (rank < F.col("_cum"))

@@ -76,3 +76,19 @@ def test_column_profile(spark):
     assert (prof["n"].ordinal, prof["n"].data_type, prof["n"].rows, prof["n"].nulls) == (1, "bigint", 4, 1)
     assert (prof["n"].q1, prof["n"].median, prof["n"].q3, prof["n"].mean) == (1.5, 2.0, 2.5, 2.0)
     assert prof["s"].distinct_values == 2 and prof["s"].median is None
+
+
+def test_profile_counts_distinct_values_of_every_type(spark):
+    df = spark.sql("""
+        SELECT * FROM VALUES
+          (double('NaN'), 9007199254740993, array(1, NULL), named_struct('a', NULL, 'b', 'x'), timestamp'2024-01-01 00:00:00.000001'),
+          (double('NaN'), 9007199254740992, array(1), named_struct('a', 'x', 'b', NULL), timestamp'2024-01-01 00:00:00.000002'),
+          (-0.0D, 9007199254740992, NULL, NULL, NULL),
+          (0.0D, NULL, array(1), named_struct('a', NULL, 'b', 'x'), NULL) AS t (d, n, list, pair, time)""")
+    df = df.withColumn("times", F.array("time"))
+    profile = column_profile(df).collect()
+    assert [(r.column_name, r.nulls, r.distinct_values) for r in profile] == [
+        ("d", 0, 2), ("n", 1, 2), ("list", 1, 2), ("pair", 1, 2), ("time", 2, 2), ("times", 0, 3)]
+    assert profile[0].median == 0
+    empty = column_profile(df.limit(0)).collect()
+    assert len(empty) == 6 and all(r.rows == r.distinct_values == 0 and r.median is None for r in empty)
