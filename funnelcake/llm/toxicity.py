@@ -32,6 +32,7 @@ SIGNS_FOR_LETTERS = str.maketrans("0134578@$!", "oieastbasi")
 OBFUSCATED = re.compile(r"[^\W\d_]+[\d@$!*#]+[^\W\d_]+")
 EDGES = ".,;:!?()[]{}\"'|-*_"
 BEGINNINGS = range(3, 9)
+HELD_BEGINNINGS = 500_000
 STRONG, WEAK, PERSON, CAPITALS, DISGUISED = 1, 2, 4, 8, 16
 FEATURES = ["strong", "weak", "most_in_a_row", "near_person", "capitals", "disguised", "exclamations", "questions",
             "size"]
@@ -85,6 +86,12 @@ def learn_lexicon(labelled: DataFrame, limit: int = 3000) -> dict[str, int]:
     ``labelled`` has ``text`` and ``label`` (1 or 0).  At most ``limit`` beginnings are kept, the most telling first.
     """
 
+    def summed(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+        beginnings = list(clean.keys() | toxic.keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(beginnings, pa.string()), pa.array([toxic[b] for b in beginnings], pa.int64()),
+             pa.array([clean[b] for b in beginnings], pa.int64())], names=["beginning", "toxic", "clean"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
         for batch in batches:
@@ -93,10 +100,10 @@ def learn_lexicon(labelled: DataFrame, limit: int = 3000) -> dict[str, int]:
                 for text, label in zip(texts, labels[first:]):
                     words = {word.strip(EDGES).lower() for word in text.split()}
                     found[int(label)].update({word[:size] for word in words for size in BEGINNINGS if len(word) >= size})
-        beginnings = list(found[1])         # those that no toxic text has mark nothing
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(beginnings, pa.string()), pa.array([found[1][b] for b in beginnings], pa.int64()),
-             pa.array([found[0][b] for b in beginnings], pa.int64())], names=["beginning", "toxic", "clean"])
+                if sum(map(len, found)) > HELD_BEGINNINGS:
+                    yield summed(*found)
+                    found = Counter(), Counter()
+        yield summed(*found)
 
     totals = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     toxic, clean = totals.get(1.0, 0), totals.get(0.0, 0)

@@ -161,6 +161,14 @@ def test_private_data_plain_and_disguised(spark):
     assert [s["disguised"] for i in (0, 1, 2) for s in rows[i]["spans"]] == [False] * 3 + [True] * 2 + [False]
 
 
+def test_lexicon_counts_clean_texts_of_all_partitions(spark):
+    # Made-up texts: "market" is as frequent in both classes, "grobnik" marks the toxic ones.
+    make = lambda label, word: spark.createDataFrame(
+        [("market" if i % 10 == 0 else word, label) for i in range(200)], "text string, label double")
+    lexicon = toxicity.learn_lexicon(make(1.0, "grobnik").union(make(0.0, "friend")))
+    assert "grobnik" in lexicon and "market" not in lexicon
+
+
 def test_toxic_texts_score_higher(spark, documents):
     # Made-up toxic texts: an insult that only the labels reveal, and a well-known one.
     rows = [(i, ("plain words here " * (i % 7 + 1)) + (["you grobnik", "you idiot"][i % 2] if i % 5 == 0 else "friend"),
