@@ -34,11 +34,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
                "eight": "8", "nine": "9"}
 # Letters of other scripts that look like Latin ones, each followed by the letter it passes for.
-LOOK_ALIKES = ("аa еe оo рp сc хx уy іi јj ѕs һh ԁd ԛq ԝw АA ВB ЕE КK МM НH ОO РP СC ТT ХX УY ІI ЈJ ЅS "
+LOOK_ALIKES = ("аa еe оo рp сc хx уy іi јj ѕs һh ԁd ԛq ԝw АA ВB ЕE КK МM НH ОO РP СC ТT ХX УY ІI ЈJ ЅS ıi ſs "
                "αa οo ρp νv ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX ․. 。. ﹒. ﹫@ ‐- ‑- –-")
-SOURCE_DISGUISE = r"""
-    (?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3})
-  | (?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3})
+OPENING, CLOSING = r"[\[({<]\s{0,3}", r"\s{0,3}[\])}>]"
+BRACKETED = re.compile(rf"{OPENING}(?:at|@|dot|\.){CLOSING}", re.IGNORECASE)
+SOURCE_DISGUISE = rf"(?P<at>\s{{0,3}}{OPENING}(?:at|@){CLOSING}\s{{0,3}})" \
+                  rf"|(?P<dot>\s{{0,3}}{OPENING}(?:dot|\.){CLOSING}\s{{0,3}})" r"""
   | (?P<plain_at>(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s{0,3}[\[({<]\s{0,3}dot)))
   | (?P<plain_dot>(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
   | (?P<digits>\b(?:plus[\s,-]{1,3})?(?:DIGIT[\s,.-]{1,3}){6,}DIGIT\b)
@@ -100,9 +101,7 @@ def plain_spans(text: str) -> list[Span]:
 def may_be_disguised(text: str) -> bool:
     """Cheap test that is true for every text in which ``normalised`` changes something that matters."""
     low = text.lower()
-    return ("dot" in low or "at)" in low or "at]" in low or "at}" in low or "at>" in low or "@]" in low or "@)" in low
-            or " )" in low or " ]" in low or "(." in low or "[." in low
-            or sum(map(low.count, DIGIT_WORDS)) > 6
+    return ("dot" in low or BRACKETED.search(text) is not None or sum(map(low.count, DIGIT_WORDS)) > 6
             or not text.isascii() and look_alike_pattern().search(text) is not None)
 
 

@@ -1,6 +1,7 @@
 """Operators on texts against plain versions, on small made-up rows that include odd ones."""
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -161,6 +162,16 @@ def test_private_data_plain_and_disguised(spark):
     assert [s["disguised"] for i in (0, 1, 2) for s in rows[i]["spans"]] == [False] * 3 + [True] * 2 + [False]
 
 
+def test_bracketed_signs_are_found_without_other_hints():
+    # All addresses are made up for the test.
+    for opening, closing in itertools.product("[({<", "])}>"):
+        for space in ("", " ", "\t", "\n", "\u00a0"):
+            sign = lambda name: f"{opening}{space}{name}{space}{closing}"
+            for text, kind in ((f"ann{sign('@')}site.org", "email"), (f"ann{sign('AT')}site.org", "email"),
+                               (f"ann@site{sign('.')}org", "email"), (sign(".").join("1234"), "ip")):
+                assert (kind, 0, len(text), True) in private_data.find_spans(text), text
+
+
 def test_lexicon_counts_clean_texts_of_all_partitions(spark):
     # Made-up texts: "market" is as frequent in both classes, "grobnik" marks the toxic ones.
     make = lambda label, word: spark.createDataFrame(
