@@ -3,11 +3,13 @@
 The graph starts from a few random orders in which similar vectors tend to stand next to each other.  Joins of each
 vector's list with its neighbours' lists then propose closer neighbours.  Lists are short; where one is saturated with
 links, it is enlarged to everything its vector can reach, compared in blocks, so that no link within a group is missed.
-An audit compares a bounded set of vectors with all others; while it misses too many links, new orders are added.
+An audit compares a bounded set of vectors with all others.  New orders are added until these vectors have found their
+links, on average over all of them and over those with few links, so that large groups do not hide small ones.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ from funnelcake.session import ensure_checkpoint_dir
 EDGE = "a long, b long, cosine double"
 NEXT_TO_EACH_OTHER = 4
 BLOCK = 1000
+ROUNDING = 1e-9
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -78,7 +81,8 @@ def neighbours_in_orders(nodes: DataFrame, floor: float, orders: int, seed: int)
 
     sides = nodes.mapInArrow(place, schema_with(nodes, "keys array<long>"))
     return (sides.select("node", "part", "size", "vector", F.posexplode("keys").alias("order", "key"))
-            .repartitionByRange("part", "order", "key").sortWithinPartitions("part", "order", "key", "node")
+            .repartitionByRange("part", "order", "key")
+            .sortWithinPartitions("part", "order", "key", F.xxhash64("node", "order", F.lit(seed)))
             .drop("key").mapInArrow(compare, EDGE).groupBy("a", "b").agg(F.max("cosine").alias("cosine")))
 
 
@@ -127,6 +131,18 @@ def audited(nodes: DataFrame, threshold: float, sample: int) -> DataFrame:
     return nodes.mapInArrow(compare, EDGE)
 
 
+def recall_per_vector(truth: DataFrame, groups: DataFrame, few: int) -> tuple[float, float]:
+    """Share of its links that an audited vector has in its group, on average.
+
+    The first figure covers all audited vectors with links, the second those with at most ``few``.  Without any it is 1.
+    """
+    found = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("double")
+    shares = (truth.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+              .groupBy("b").agg(F.count("*").alias("links"), F.avg(found).alias("share")))
+    row = shares.agg(F.avg("share"), F.avg(F.when(F.col("links") <= few, F.col("share")))).first()
+    return tuple(1.0 if share is None else share for share in row)
+
+
 def count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``linked``: over how many other vectors (copies counted) of its group it links with.
 
@@ -164,7 +180,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
     """Link vectors of equal label with a cosine of at least ``threshold`` and group them over chains of any length.
 
     One row per vector: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id it
-    reaches), ``kept`` (whether that is its own) and ``audited_recall``.  Vectors that are NULL, zero or hold NULL or
+    reaches), ``kept`` (whether that is its own), ``audited_recall`` and ``audited_recall_small`` (that of vectors with at
+    most ``list_size`` links).  Orders are added until both reach ``recall``.  Vectors that are NULL, zero or hold NULL or
     non-finite components, and those without a label, link with nothing.  Equal vectors are one node of the graph.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
@@ -177,20 +194,18 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
     nodes = (usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
              .select("node", "copies", F.pmod(F.xxhash64("label"), F.lit(2**40)).alias("part"),
                      F.size("vector").alias("size"), "vector").checkpoint())
-    near = links = None
-    found = 0.0
-    for attempt in range(4):
+    # Links within rounding of the threshold may count here and not there, so the audit does not ask for them.
+    truth = audited(nodes, threshold + ROUNDING, audit).checkpoint()
+    near = None
+    for attempt in itertools.count():
         fresh = neighbours_in_orders(nodes, floor, orders, seed=attempt)
         near = (fresh if near is None else near.union(fresh).distinct()).checkpoint()
         for _ in range(rounds):
             near = near.union(neighbours_of_neighbours(near, nodes, floor, list_size)).checkpoint()
         links = near.where(F.col("cosine") >= threshold).select("a", "b")
         groups = connected_components(links, "a", "b").checkpoint()
-        truth = (audited(nodes, threshold, audit).join(groups.toDF("a", "of_a"), "a", "left")
-                 .join(groups.toDF("b", "of_b"), "b", "left")
-                 .agg(F.count("*"), F.count_if(F.col("of_a") == F.col("of_b"))).first())
-        found = truth[1] / truth[0] if truth[0] else 1.0
-        if found >= recall:
+        found, found_small = recall_per_vector(truth, groups, list_size)
+        if min(found, found_small) >= recall:
             break
     counted = nodes.select("node", "copies").join(groups, "node", "left").join(
         count_links(nodes, groups, threshold), "node", "left")
@@ -204,7 +219,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-            .withColumn("audited_recall", F.lit(found)))
+            .withColumns({"audited_recall": F.lit(found), "audited_recall_small": F.lit(found_small)}))
 
 
 def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:

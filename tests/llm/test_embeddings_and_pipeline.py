@@ -24,6 +24,22 @@ def test_links_equal_those_of_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, _, _ in odd)
 
 
+def test_large_group_does_not_hide_missed_pairs(spark):
+    draw = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v)
+    centre = draw.standard_normal(16)
+    vectors = [centre + draw.standard_normal(16) * 0.03 for _ in range(200)]
+    for _ in range(150):
+        one, other = unit(draw.standard_normal(16)), draw.standard_normal(16)
+        vectors += [one, 0.982 * one + (1 - 0.982 ** 2) ** 0.5 * unit(other - other @ one * one)]
+    rows = embedding_duplicates(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"),
+        orders=2, audit=1000).collect()
+    group = {row.vec_id: row.component_id for row in rows}
+    assert sum(group[i] == group[i + 1] for i in range(200, 500, 2)) >= 0.98 * 150
+    assert min(rows[0].audited_recall, rows[0].audited_recall_small) >= 0.98
+
+
 def test_stages_keep_the_columns_and_bear_odd_tables(spark, odd):
     documents = spark.read.parquet(f"{odd}/documents.parquet")
     kept = documents.count()
