@@ -2,7 +2,8 @@
 
 Rules name a host and a path, like ``example.net/en/``, and hold for the host and its subdomains where the address's
 path starts with the rule's.  The longest fitting rule wins.  Gradient-boosted trees over lexical features learn from
-the addresses that rules have judged (a bounded sample) and judge the others.
+the addresses that rules have judged (a bounded sample) and judge the others.  How often a host ending or directory was
+blocked is counted over all judged addresses.
 """
 
 from __future__ import annotations
@@ -56,13 +57,24 @@ def lexical_features(urls: pd.Series, hosts: pd.Series, paths: pd.Series) -> pd.
     return pd.DataFrame(rows, columns=LEXICAL, dtype=float)
 
 
-def with_suffix_statistics(rows: DataFrame, learned: DataFrame) -> DataFrame:
-    """Add how often addresses of the same host ending and first directory were blocked among the learned ones.
+def suffix_statistics(judged: DataFrame) -> dict[str, DataFrame]:
+    """How many addresses of each host ending and first directory were judged and blocked.
+
+    The counts are stored at once.  Spark then knows their size and broadcasts them if they are small.
+    """
+    counts = {name: judged.groupBy(name).agg(F.sum("label").alias("blocked"), F.count("*").alias("seen")).persist()
+              for name in ("top_domain", "domain", "directory")}
+    for seen in counts.values():
+        seen.count()
+    return counts
+
+
+def with_suffix_statistics(rows: DataFrame, counts: dict[str, DataFrame]) -> DataFrame:
+    """Add how often judged addresses of the same host ending and first directory were blocked.
 
     Counts are smoothed towards one half, so an ending never seen has 0.5.
     """
-    for name in ("top_domain", "domain", "directory"):
-        seen = learned.groupBy(name).agg(F.sum("label").alias("blocked"), F.count("*").alias("seen"))
+    for name, seen in counts.items():
         rows = rows.join(seen, name, "left").withColumn(
             f"{name}_blocked", (F.coalesce("blocked", F.lit(0.0)) + 1) / (F.coalesce("seen", F.lit(0)) + 2)
         ).drop("blocked", "seen")
@@ -86,15 +98,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
                     F.substring_index("host", ".", -2).alias("domain"),
                     F.substring_index("path", "/", 2).alias("directory"),
                     (F.col("fit.verdict") == BLOCK).cast("double").alias("label")))
-    learned = rows.where("label IS NOT NULL").orderBy(F.xxhash64("url"), "page_id").limit(sample).persist()
+    judged = rows.where("label IS NOT NULL")
+    learned = judged.orderBy(F.xxhash64("url"), "page_id").limit(sample).persist()
     if learned.isEmpty():
         return rows.select("page_id", "host", "path", "rule", F.lit(ALLOW).alias("verdict"),
                            F.lit(0.0).alias("blocked_score"))
+    counts = suffix_statistics(judged)
     features = VectorAssembler(outputCol="features", inputCols=[
         *LEXICAL, "top_domain_blocked", "domain_blocked", "directory_blocked"])
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=5).fit(
-        features.transform(with_suffix_statistics(learned, learned)))
-    scored = model.transform(features.transform(with_suffix_statistics(rows.drop("label"), learned)))
+        features.transform(with_suffix_statistics(learned, counts)))
+    scored = model.transform(features.transform(with_suffix_statistics(rows.drop("label"), counts)))
     return scored.withColumn("blocked_score", vector_to_array("probability")[1]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("verdict", F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)).alias("verdict"),

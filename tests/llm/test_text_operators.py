@@ -202,3 +202,12 @@ def test_url_rules_and_verdicts(spark):
     assert [rows[i]["verdict"] for i in (0, 1, 2, 7)] == ["allow", "block", "allow", "block"]
     assert (rows[0]["host"], rows[0]["path"], rows[3]["host"], rows[5]["path"]) == ("a.example.net", "/en/1", "", "")
     assert all(row["verdict"] in ("allow", "block") for row in rows.values())
+
+
+def test_url_statistics_cover_addresses_outside_the_sample(spark):
+    # Only the host tells blocked from allowed; the sample leaves some hosts out.
+    rules = [(("allow", "block")[n % 2], f"k{n}.org/a/") for n in range(10, 50)]
+    urls = [(n * 10 + i, f"http://k{n}.org/{'b' if i == 5 else 'a'}/{i}") for n in range(10, 50) for i in range(6)]
+    rows = by_id(url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules, sample=60,
+                                       trees=2).withColumnRenamed("page_id", "doc_id"))
+    assert all(rows[n * 10 + 5]["verdict"] == ("allow", "block")[n % 2] for n in range(10, 50))
