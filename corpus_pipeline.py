@@ -33,8 +33,13 @@ def without_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataF
 
 
 def in_known_languages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter or in no language that the network is sure of; fill in missing languages."""
+    """Drop documents without a letter or in no language that the network is sure of; fill in missing languages.
+
+    If no document names its language, there is nothing to learn from, and all documents with a letter stay.
+    """
     tagger = fit_language_tagger(documents)
+    if not tagger.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     labelled = label_languages(whole_rows(documents), tagger, id_col="row")
     return (labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= UNSURE))
             .select("doc_id.*", "lang_pred")

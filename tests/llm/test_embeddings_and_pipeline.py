@@ -49,3 +49,10 @@ def test_stages_keep_the_columns_and_bear_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).select("doc_id").distinct().count() >= 0.75 * kept
     assert corpus_pipeline.STAGES[3][1](spark, documents.limit(0), odd).count() == 0
     assert corpus_pipeline.STAGES[4][1](spark, documents.limit(0), odd).count() == 0
+
+
+def test_documents_stay_where_none_names_its_language(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)],
+                                      "doc_id long, text string, lang string")
+    kept = corpus_pipeline.in_known_languages(spark, documents, "")
+    assert kept.columns == documents.columns and [row.doc_id for row in kept.collect()] == [1]
