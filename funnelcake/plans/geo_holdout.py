@@ -84,7 +84,7 @@ def weekly_revenue(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def holdout_lift(weekly: DataFrame, first_week: DataFrame, holdout: str = HOLDOUT, start: str | dt.date = START,
                  weeks: int = WEEKS) -> DataFrame:
-    """One row per country of ``weekly``: what its control made in the test weeks, what it made itself, and how rare the gap is.
+    """One row per country of ``weekly``: revenue of its control and its own in the test weeks, and how rare the gap is.
 
     ``start`` is a Monday.  The controls are matched on all weeks from the first one to ``start``; weeks without a row
     count as 0.  The held-out country is in no control.  ``expected`` and all that follows from it are NULL where no
