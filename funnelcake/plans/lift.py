@@ -1,13 +1,13 @@
-"""Campaign lift on funnel stages: feature vectors, observed stage rates, and a
-cross-fitted heterogeneous lift estimate of a treated campaign over a control.
+"""Campaign lift on funnel stages: feature vectors, observed stage rates, and the
+lift of a treated campaign over a control, estimated separately for kinds of users.
 
-The lift estimate is an R-learner built from ``pyspark.ml`` models:
+The lift estimate has two steps:
 
-1. users are split into 3 folds by a hash of their id;
-2. for each fold, logistic models fitted on the other folds predict the
-   outcome m(X) = P(reach stage | X) and the propensity e(X) = P(treated | X);
-3. with residuals y~ = y - m(X) and t~ = t - e(X), a weighted least-squares
-   model of y~ / t~ on X with weights t~^2 gives the per-user effect.
+1. users are split into 3 folds by a hash of their id, and for each fold logistic
+   models fitted on the other folds predict how likely such a user is to reach a
+   stage and to be treated;
+2. honest causal trees look for groups of users in which being treated more than
+   expected goes with reaching the stage more often than expected.
 
 Covariates are the six acquisition categoricals only; later stage durations
 are outcomes, not inputs.  Estimates are joined to users by key.
@@ -15,16 +15,14 @@ are outcomes, not inputs.  Estimates are joined to users by key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcake.operators.causal_trees import honest_effects
 from funnelcake.operators.fitting import fit_concurrently
 from funnelcake.operators.quantiles import grouped_quantiles
 from funnelcake.session import ensure_checkpoint_dir
@@ -36,14 +34,15 @@ STAGES = [2, 4, 6]
 TREATED = "spring_video_test"
 CONTROL = "always_on_search"
 FOLDS = 3
+HASHED = 4096
 
 
-def _encoders(cols: list[str], drop_last: bool):
+def _encoders(cols: list[str]):
     """One indexer for all columns, whose last index stands for NULL and unseen values, and their one-hot encoder."""
     indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_index" for c in cols], handleInvalid="keep",
                             stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in cols], outputCols=[f"{c}_vec" for c in cols],
-                            dropLast=drop_last)
+                            dropLast=False)
     return indexer, encoder
 
 
@@ -56,7 +55,7 @@ def funnel_feature_vectors(users: DataFrame) -> DataFrame:
     filled = users.withColumns({
         **{f"missing_{d}": F.col(d).isNull().cast("int") for d in DURATIONS},
         **{f"{d}_filled": F.coalesce(F.col(d), F.lit(0.0)) for d in DURATIONS}})
-    indexer, encoder = _encoders(CATEGORICALS, drop_last=False)
+    indexer, encoder = _encoders(CATEGORICALS)
     treatment = StringIndexer(inputCol="campaign_name", outputCol="treatment_index",
                               stringOrderType="frequencyDesc", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICALS] + [f"{d}_filled" for d in DURATIONS]
@@ -88,62 +87,46 @@ def campaign_lift_summary(users: DataFrame, control: str = CONTROL) -> DataFrame
                          "median_days_ad_to_stage2")
 
 
-def _design(users: DataFrame) -> DataFrame:
-    indexer, encoder = _encoders(CATEGORICALS, drop_last=True)
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICALS], outputCol="x")
-    return Pipeline(stages=[indexer, encoder, assembler]).fit(users).transform(users)
-
-
-def _nuisance_jobs(data: DataFrame, label: str) -> list:
-    """One logistic fit of ``label`` per fold, each on the other folds."""
-    return [(LogisticRegression(featuresCol="x", labelCol=label, regParam=0.01, maxIter=100,
-                                probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_pred"),
-             data.filter(F.col("_fold") != k)) for k in range(FOLDS)]
+def _with_expected(users: DataFrame, labels: list[str], parallelism: int) -> DataFrame:
+    """Add ``expected<label>``, the probability of each label for such a user, by a model fitted without the user's fold.
 
-
-def _out_of_fold(data: DataFrame, models: list, name: str) -> DataFrame:
-    """Out-of-fold probability: each fold scored by the model fitted without it."""
-    parts = [model.transform(data.filter(F.col("_fold") == k))
-             .select("user_pseudo_id", vector_to_array("_p")[1].alias(name)) for k, model in enumerate(models)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    Categories are hashed, so none of their values is listed anywhere.
+    """
+    hashed = FeatureHasher(inputCols=CATEGORICALS, outputCol="x", numFeatures=HASHED).transform(users)
+    jobs = [(LogisticRegression(featuresCol="x", labelCol=label, regParam=0.01, maxIter=100, probabilityCol="_p",
+                                rawPredictionCol="_raw", predictionCol="_predicted"), hashed.where(F.col("fold") != fold))
+            for label in labels for fold in range(FOLDS)]
+    models = fit_concurrently(jobs, parallelism)
+    for label in labels:
+        expected = F.lit(None).cast("double")
+        for fold in range(FOLDS):
+            hashed = models.pop(0).transform(hashed).withColumn(f"_{fold}", vector_to_array("_p")[1]).drop(
+                "_p", "_raw", "_predicted")
+            expected = F.when(F.col("fold") == fold, F.col(f"_{fold}")).otherwise(expected)
+        hashed = hashed.withColumn(f"expected{label}", expected).drop(*[f"_{fold}" for fold in range(FOLDS)])
+    return hashed.drop("x")
 
 
 def stage_lift_estimates(users: DataFrame, treated: str = TREATED, control: str = CONTROL,
                          parallelism: int = 4) -> DataFrame:
     """Per user of the two campaigns: estimated lift on reaching stages 2, 4 and 6.
 
-    The propensity and outcome models of every fold are independent, so all
-    of them are fitted as concurrent Spark jobs, and so are the three
-    final-stage fits.
+    All models of expected outcomes are independent and fitted as concurrent Spark jobs.
     """
-    pair = (users.filter(F.col("campaign_name").isin(treated, control))
-            .withColumn("_t", (F.col("campaign_name") == treated).cast("double"))
-            .withColumn("_fold", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(FOLDS))))
-    for k in STAGES:
-        pair = pair.withColumn(f"_y{k}", F.col(f"reached_stage_{k}").cast("double"))
-    data = _design(pair).select("user_pseudo_id", "campaign_name", "_fold", "_t", "x",
-                                *[f"_y{k}" for k in STAGES])
     ensure_checkpoint_dir(users.sparkSession)
-    data = data.checkpoint()
-    labels = ["_t", *[f"_y{k}" for k in STAGES]]
-    fitted = fit_concurrently([job for label in labels for job in _nuisance_jobs(data, label)], parallelism)
-    models = {label: fitted[i * FOLDS:(i + 1) * FOLDS] for i, label in enumerate(labels)}
-    result = data.select("user_pseudo_id", "campaign_name", "x").join(
-        _out_of_fold(data, models["_t"], "_e"), "user_pseudo_id")
-    effect_jobs = []
-    for k in STAGES:
-        nuisance = _out_of_fold(data, models[f"_y{k}"], "_m")
-        resid = (data.join(nuisance, "user_pseudo_id").join(result.select("user_pseudo_id", "_e"), "user_pseudo_id")
-                 .withColumn("_tr", F.col("_t") - F.col("_e"))
-                 .withColumn("_yr", F.col(f"_y{k}") - F.col("_m"))
-                 .filter(F.abs("_tr") > 1e-6)
-                 .withColumn("_pseudo", F.col("_yr") / F.col("_tr"))
-                 .withColumn("_w", F.col("_tr") * F.col("_tr")))
-        effect_jobs.append((LinearRegression(featuresCol="x", labelCol="_pseudo", weightCol="_w", regParam=0.01,
-                                             predictionCol=f"lift_stage_{k}"), resid))
-    for effect in fit_concurrently(effect_jobs, parallelism):
-        result = effect.transform(result)
-    return result.select("user_pseudo_id", "campaign_name", *[f"lift_stage_{k}" for k in STAGES])
+    pair = (users.where(F.col("campaign_name").isin(treated, control))
+            .select("user_pseudo_id", "campaign_name", *CATEGORICALS,
+                    F.pmod(F.xxhash64("user_pseudo_id"), F.lit(FOLDS)).cast("int").alias("fold"),
+                    (F.col("campaign_name") == treated).cast("double").alias("_treated"),
+                    *[F.col(f"reached_stage_{k}").cast("double").alias(f"_stage_{k}") for k in STAGES]).checkpoint())
+    labels = ["_treated", *[f"_stage_{k}" for k in STAGES]]
+    expected = _with_expected(pair, labels, parallelism)
+    left = expected.select("user_pseudo_id", "fold", *CATEGORICALS, *[
+        (F.col(label) - F.col(f"expected{label}")).alias(label.replace("_stage", "lift_stage")) for label in labels])
+    lifts = [f"lift_stage_{k}" for k in STAGES]
+    effects = honest_effects(left, "user_pseudo_id", "fold", CATEGORICALS, "_treated", lifts)
+    return pair.select("user_pseudo_id", "campaign_name").join(effects, "user_pseudo_id").select(
+        "user_pseudo_id", "campaign_name", *lifts)
 
 
 def run_stage_lift(spark: SparkSession, root: str, target: str) -> DataFrame:

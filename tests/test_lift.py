@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from funnelcake.plans import lift
@@ -29,3 +31,35 @@ def test_stage_lift_recovers_observed_difference(spark, sf001):
     for k in lift.STAGES:
         observed = summary[lift.TREATED][f"diff_{k}"]
         assert abs(means[str(k)] - observed) <= 0.03, (k, means[str(k)], observed)
+
+
+def made_up_users(spark, effect):
+    """Made-up users of two campaigns; ``effect`` adds to the chance of those on phones in one city."""
+    dice = random.Random(9)
+    rows = []
+    for i in range(24_000):
+        city, device, treated = dice.choice(["Lyon", "Graz", "Cork", None]), dice.choice(["mobile", "desktop"]), i % 2
+        chance = 0.3 + 0.1 * (device == "mobile") + effect * treated * (city == "Lyon" and device == "mobile")
+        reached = int(dice.random() < chance)
+        rows.append((f"u{i}", lift.TREATED if treated else lift.CONTROL, device, dice.choice(["iOS", "Linux"]), city,
+                     f"/page/{dice.randint(0, 300)}", dice.choice(["ads", "mail"]), "cpc", reached, 0, reached))
+    return spark.createDataFrame(rows, "user_pseudo_id string, campaign_name string, device_category string, os string, "
+                                       "city string, landing_page_path string, source string, medium string, "
+                                       "reached_stage_2 int, reached_stage_4 int, reached_stage_6 int")
+
+
+def test_an_effect_in_one_combination_is_found_there_only(spark):
+    users = made_up_users(spark, 0.4)
+    means = lift.stage_lift_estimates(users).join(users.drop("campaign_name"), "user_pseudo_id").groupBy(
+        "city", "device_category").agg(F.avg("lift_stage_2").alias("two"), F.avg("lift_stage_4").alias("four")).collect()
+    assert len(means) == 8
+    for row in means:
+        planted = 0.4 if (row["city"], row["device_category"]) == ("Lyon", "mobile") else 0
+        assert abs(row["two"] - planted) < 0.07, row
+        assert abs(row["four"]) < 0.01
+
+
+def test_no_effect_stays_one_group(spark):
+    spread = lift.stage_lift_estimates(made_up_users(spark, 0)).agg(
+        F.max(F.abs("lift_stage_2")), F.count_distinct("lift_stage_2")).first()
+    assert spread[0] < 0.06 and spread[1] <= 12
