@@ -130,3 +130,44 @@ def test_streams_read_a_folder_in_several_batches(spark, sf001, scratch_dir):
     changes = lead_changes.lead_changes(spark, f"{scratch_dir}/lead_pages.parquet", f"{scratch_dir}/l",
                                         f"{scratch_dir}/lc", files_per_batch=1)
     assert changes.count() == ld.leads_landing_flatten(tables.lead_pages).select(*ld.LEAD_KEY).distinct().count()
+
+
+def test_reading_the_metrics_does_not_grow_with_the_batches(spark, sf0001, scratch_dir):
+    events = Tables(spark, sf0001).web_events
+    events.repartition(12).write.parquet(f"{scratch_dir}/web_events.parquet")
+    for batches, files in (("few", 12), ("many", 1)):
+        metrics = daily_metrics.daily_metrics_stream(spark, f"{scratch_dir}/web_events.parquet", f"{scratch_dir}/{batches}",
+                                                     f"{scratch_dir}/{batches}-checkpoint", files_per_batch=files)
+        got = {r["date"]: r for r in metrics.collect()}
+        expected = {r["date"]: r for r in qa.daily_export_metrics(events).collect()}
+        assert {d: r["users"] for d, r in got.items()} == {d: r["users"] for d, r in expected.items()}
+        assert all(abs((r["revenue"] or 0) - (expected[d]["revenue"] or 0)) < 1e-6 for d, r in got.items())
+        stored = spark.read.parquet(f"{scratch_dir}/{batches}/keys")
+        assert stored.select("batch_id").distinct().count() <= 2
+
+
+def test_a_repeated_batch_does_not_count_twice(spark, scratch_dir):
+    rows = lambda *keys: spark.createDataFrame([("2024-01-01", "users", k) for k in keys], "date string, metric string, key string")
+    write = daily_metrics._add_to_totals(f"{scratch_dir}/keys", F.count("*").cast("double"))
+    as_date = lambda df: df.withColumn("date", F.to_date("date"))
+    for batch, keys in ((0, "ab"), (1, "cde"), (1, "cde"), (2, ""), (3, "f"), (3, "f")):
+        write(as_date(rows(*keys)), batch)
+    assert [r["value"] for r in daily_metrics._latest(spark, f"{scratch_dir}/keys").collect()] == [6.0]
+
+
+def test_lead_changes_keep_the_earliest_fetch_in_any_order(spark, sf0001, scratch_dir):
+    pages = Tables(spark, sf0001).lead_pages
+    runs = [r[0] for r in pages.select(F.to_date("fetched_at")).distinct().orderBy(F.desc(F.to_date("fetched_at"))).collect()]
+    expected = lead_changes.earliest_per_lead(ld.leads_landing_flatten(pages, keep_page_key=True)).select(
+        *lead_changes.CHANGE_COLUMNS)
+    # The latest fetch lands first; each later landing brings earlier records of the same leads.
+    for number, run in enumerate(runs):
+        pages.where(F.to_date("fetched_at") == F.lit(run)).withColumn(
+            "data", F.transform("data", lambda r: r.withField("value", F.struct(F.lit(float(number)).alias("amount"),
+                                                                               F.lit("EUR").alias("currency")))))\
+            .coalesce(1).write.mode("append").parquet(f"{scratch_dir}/lead_pages.parquet")
+        got = lead_changes.lead_changes(spark, f"{scratch_dir}/lead_pages.parquet", f"{scratch_dir}/t", f"{scratch_dir}/c")
+    assert got.count() == expected.count()
+    last = {r["value_amount"]: r["count"] for r in got.groupBy("value_amount").count().collect()}
+    first_run = ld.leads_landing_flatten(pages.where(F.to_date("fetched_at") == F.lit(runs[-1])))
+    assert last[float(len(runs) - 1)] == first_run.select(*ld.LEAD_KEY).distinct().count()
