@@ -54,6 +54,14 @@ def result_schema(keyed: DataFrame, results: str) -> StructType:
     return StructType([keyed.schema["doc_id"], *StructType.fromDDL(results).fields])
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the shared checkpoint folder and read them from there."""
+    spark = rows.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder under the shared checkpoint folder and return its path for plain file access.
 

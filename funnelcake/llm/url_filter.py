@@ -3,7 +3,8 @@
 Rules name a host and a path, like ``example.net/en/``, and hold for the host and its subdomains where the address's
 path starts with the rule's.  The longest fitting rule wins.  Gradient-boosted trees over lexical features learn from
 the addresses that rules have judged (a bounded sample) and judge the others.  How often a host ending or directory was
-blocked is counted over all judged addresses.
+blocked is counted over all judged addresses; while the trees learn, an address does not see the counts of its own fold,
+so that they can't read its label back.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from funnelcake.llm.batches import stored
+from funnelcake.session import ensure_checkpoint_dir
+
 BLOCK, ALLOW = "block", "allow"
 RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+FOLDS = 5
 LEXICAL = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "longest_label", "hyphens"]
 
 
@@ -58,26 +63,30 @@ def lexical_features(urls: pd.Series, hosts: pd.Series, paths: pd.Series) -> pd.
 
 
 def suffix_statistics(judged: DataFrame) -> dict[str, DataFrame]:
-    """How many addresses of each host ending and first directory were judged and blocked.
+    """How many addresses of each host ending and first directory were judged and blocked, in all and per fold.
 
-    The counts are stored at once.  Spark then knows their size and broadcasts them if they are small.
+    The counts are stored as files.  Spark then knows their size and broadcasts them if they are small.
     """
-    counts = {name: judged.groupBy(name).agg(F.sum("label").alias("blocked"), F.count("*").alias("seen")).persist()
-              for name in ("top_domain", "domain", "directory")}
-    for seen in counts.values():
-        seen.count()
-    return counts
+    def counted(name: str) -> DataFrame:
+        folds = judged.groupBy(name, "fold").agg(F.sum("label").alias("blocked"), F.count("*").alias("seen"))
+        return stored(folds.groupBy(name).agg(
+            F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen"),
+            F.map_from_entries(F.collect_list(F.struct("fold", F.struct("blocked", "seen")))).alias("by_fold")), name)
+
+    return {name: counted(name) for name in ("top_domain", "domain", "directory")}
 
 
-def with_suffix_statistics(rows: DataFrame, counts: dict[str, DataFrame]) -> DataFrame:
+def with_suffix_statistics(rows: DataFrame, counts: dict[str, DataFrame], own_fold: bool = True) -> DataFrame:
     """Add how often judged addresses of the same host ending and first directory were blocked.
 
-    Counts are smoothed towards one half, so an ending never seen has 0.5.
+    Without ``own_fold``, only addresses of other folds count.  Counts are smoothed towards one half, so an ending never
+    seen has 0.5.
     """
     for name, seen in counts.items():
+        own = F.try_element_at("by_fold", F.col("fold"))
+        number = lambda c: F.coalesce(F.col(c), F.lit(0)) - (0 if own_fold else F.coalesce(own[c], F.lit(0)))
         rows = rows.join(seen, name, "left").withColumn(
-            f"{name}_blocked", (F.coalesce("blocked", F.lit(0.0)) + 1) / (F.coalesce("seen", F.lit(0)) + 2)
-        ).drop("blocked", "seen")
+            f"{name}_blocked", (number("blocked") + 1) / (number("seen") + 2)).drop("blocked", "seen", "by_fold")
     return rows
 
 
@@ -97,9 +106,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
                     F.element_at(F.split("host", r"\."), -1).alias("top_domain"),
                     F.substring_index("host", ".", -2).alias("domain"),
                     F.substring_index("path", "/", 2).alias("directory"),
+                    F.pmod(F.xxhash64("url"), F.lit(FOLDS)).alias("fold"),
                     (F.col("fit.verdict") == BLOCK).cast("double").alias("label")))
+    ensure_checkpoint_dir(pages.sparkSession)
     judged = rows.where("label IS NOT NULL")
-    learned = judged.orderBy(F.xxhash64("url"), "page_id").limit(sample).persist()
+    learned = judged.orderBy(F.xxhash64("url"), "page_id").limit(sample).checkpoint()
     if learned.isEmpty():
         return rows.select("page_id", "host", "path", "rule", F.lit(ALLOW).alias("verdict"),
                            F.lit(0.0).alias("blocked_score"))
@@ -107,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     features = VectorAssembler(outputCol="features", inputCols=[
         *LEXICAL, "top_domain_blocked", "domain_blocked", "directory_blocked"])
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=5).fit(
-        features.transform(with_suffix_statistics(learned, counts)))
+        features.transform(with_suffix_statistics(learned, counts, own_fold=False)))
     scored = model.transform(features.transform(with_suffix_statistics(rows.drop("label"), counts)))
     return scored.withColumn("blocked_score", vector_to_array("probability")[1]).select(
         "page_id", "host", "path", "rule",
