@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcake.llm.batches import fold, keyed_texts, result_schema, rows_of_text
+from funnelcake.session import ensure_checkpoint_dir
 
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown",
            "imbecile", "dumbass", "bastard", "bitch", "asshole", "retard", "filth", "vermin")
@@ -122,11 +123,14 @@ class ToxicityModel:
 
     lexicon: dict[str, int]
     trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    calibration: IsotonicRegressionModel | None
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``score``, the calibrated probability that a text is toxic, to rows with the features."""
-        return self.calibration.transform(tree_scores(self.trees, features)).withColumn(
+        scored = tree_scores(self.trees, features)
+        if self.calibration is None:
+            return scored.withColumn("score", F.col("raw_score"))
+        return self.calibration.transform(scored).withColumn(
             "score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")))
 
 
@@ -161,23 +165,27 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label_col: str = "toxi
     """Fit on at most ``sample`` labelled documents, drawn by a hash of their ids.
 
     A third of the sample calibrates the scores, the rest trains lexicon and trees.  Rows without a label (1 or 0) are
-    left out; None if no document of either class is there to learn from.
+    left out.  None if the training part lacks either class; if only the other part does, scores stay uncalibrated.  An
+    id with several labels or texts counts once, with the smallest of each.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     drawn = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
-             .where("label IN (0, 1)").join(documents.select(F.col(id_col).alias("doc_id")), "doc_id")
+             .where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
+             .join(documents.select(F.col(id_col).alias("doc_id")), "doc_id", "left_semi")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = keyed_texts(documents, id_col, text_col).join(F.broadcast(drawn), "doc_id").persist()
-    if rows.select("label").distinct().count() < 2:
-        return None
+    rows = (keyed_texts(documents, id_col, text_col).join(F.broadcast(drawn), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).checkpoint())
     calibrates = fold(F.xxhash64("doc_id"), 3) == 0
+    classes = rows.groupBy(calibrates).agg(F.count_distinct("label")).collect()
+    in_both = {calibrating: found == 2 for calibrating, found in classes}
+    if not in_both.get(False):
+        return None
     lexicon = learn_lexicon(rows.where(~calibrates))
-    measured = features_of(rows, lexicon).join(rows.select("doc_id", "label"), "doc_id").persist()
+    measured = features_of(rows, lexicon).join(rows.select("doc_id", "label"), "doc_id").checkpoint()
     trees = GBTClassifier(maxIter=trees, maxDepth=4, seed=5).fit(
         VectorAssembler(**ASSEMBLER).transform(measured.where(~calibrates)))
     calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(
-        tree_scores(trees, measured.where(calibrates)))
-    rows.unpersist()
-    measured.unpersist()
+        tree_scores(trees, measured.where(calibrates))) if in_both.get(True) else None
     return ToxicityModel(lexicon, trees, calibration)
 
 
