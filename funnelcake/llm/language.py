@@ -22,7 +22,7 @@ WINDOW = 128
 UNITS = 6
 SIDE_BY_SIDE = 4096
 TRAINED_STEPS = 64
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")         # also finds signs like ½
 UNDETERMINED = "und"
 
 
@@ -139,11 +139,15 @@ class LanguageTagger:
                 row += np.bincount(owner[first:first + SIDE_BY_SIDE], values, len(texts))
         best = pooled.argmax(axis=0)
         scores = pooled.max(axis=0) / np.maximum(pooled.sum(axis=0), 1e-9)
-        lettered = np.array([LETTER.search(text) is not None for text in texts], bool)
+        lettered = np.array([has_letter(text) for text in texts], bool)
         return [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)], \
             np.where(lettered, np.clip(scores, 0, 1), 0.0)
 
 
+def has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in LETTER_OR_NUMBER.finditer(text))
+
+
 def windows_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts as columns of ``WINDOW`` steps, zero-filled at each text's end, and each column's text."""
     encoded = [text.encode("utf-8", "replace") for text in texts]
@@ -199,17 +203,23 @@ def fit_language_tagger(labelled: DataFrame, id_col: str = "doc_id", text_col: s
     """Train on one span of ``span`` characters from at most ``per_language`` documents of each language.
 
     The documents are drawn by a hash of their id and the span's place by another, so the sample is bounded and the
-    same in every run.  Rows without text or label are left out.
+    same in every run.  Rows without text or label are left out.  An id with several rows counts once, with the smallest
+    label and span.  The hash leaves little more than the sample of each language before its documents are ranked.
     """
-    rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (rows.where("doc_id IS NOT NULL AND lang IS NOT NULL")
-             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).drop("rank"))
+    rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang")).where(
+        "doc_id IS NOT NULL AND lang IS NOT NULL")
+    share = (per_language + 6 * per_language ** 0.5) / F.col("rows")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    drawn = (rows.join(rows.groupBy("lang").agg(F.count("*").alias("rows")), "lang").withColumn("place", place)
+             .where(F.col("place") < share).groupBy("doc_id", "place").agg(F.min("lang").alias("lang"))
+             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("doc_id", "lang"))
     texts = keyed_texts(labelled, id_col, text_col)
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - span, F.lit(0)) + 1)
     spans = (texts.join(F.broadcast(drawn), "doc_id").where("length(text) > 0")
-             .select("lang", F.substring("text", (start + 1).cast("int"), F.lit(span)).alias("text"), "doc_id")
-             .orderBy("doc_id", "text").collect())
+             .groupBy("doc_id", "lang")
+             .agg(F.min(F.substring("text", (start + 1).cast("int"), F.lit(span))).alias("text"))
+             .orderBy("doc_id").collect())
     return train_tagger([row["text"] for row in spans], [row["lang"] for row in spans])
 
 
