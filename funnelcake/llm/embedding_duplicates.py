@@ -3,8 +3,10 @@
 The graph starts from a few random orders in which similar vectors tend to stand next to each other.  Joins of each
 vector's list with its neighbours' lists then propose closer neighbours.  Lists are short; where one is saturated with
 links, it is enlarged to everything its vector can reach, compared in blocks, so that no link within a group is missed.
-An audit compares a bounded set of vectors with all others.  New orders are added until these vectors have found their
-links, on average over all of them and over those with few links, so that large groups do not hide small ones.
+An audit compares a bounded set of vectors with all others.  As these may have no links at all where duplicates are rare,
+planted probes join the search: vectors turned just as far from a drawn one as a link allows.  New orders are added until
+the audited vectors and the probes have found their links, on average over all of them and over those with few links, so
+that large groups do not hide small ones.
 """
 
 from __future__ import annotations
@@ -109,6 +111,31 @@ def neighbours_of_neighbours(near: DataFrame, nodes: DataFrame, floor: float, li
     return proposed.join(of("a"), "a").join(of("b").drop("size"), "b").mapInArrow(compare, EDGE)
 
 
+def planted(nodes: DataFrame, cosine: float, sample: int) -> DataFrame:
+    """A probe for each of ``sample`` vectors, drawn by a hash: its ``source`` turned to ``cosine`` in a random direction.
+
+    Probes look like nodes, with ids that no vector has.  A vector of one component can't be turned and gets none.
+    """
+    drawn = nodes.where("size > 1").orderBy(F.xxhash64("node", F.lit(3))).limit(sample)
+    ends = nodes.agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    step = F.monotonically_increasing_id() + 1
+    numbered = drawn.coalesce(1).join(F.broadcast(ends)).withColumn("source", F.col("node")).withColumn(
+        "node", F.when(F.col("high") < 2**62, F.col("high") + step).otherwise(F.col("low") - step)).drop("low", "high")
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = []
+            for source, vector in zip(batch.column("source").to_pylist(), batch.column("vector").to_pylist()):
+                vector = np.array(vector) / np.linalg.norm(vector)
+                side = np.random.default_rng(abs(source)).standard_normal(len(vector))
+                side -= side @ vector * vector
+                turned.append(cosine * vector + (1 - cosine ** 2) ** 0.5 * side / np.linalg.norm(side))
+            at = batch.schema.get_field_index("vector")
+            yield batch.set_column(at, "vector", pa.array(turned, pa.list_(pa.float64())))
+
+    return numbered.mapInArrow(turn, numbered.schema)
+
+
 def audited(nodes: DataFrame, threshold: float, sample: int) -> DataFrame:
     """All links of at most ``sample`` vectors, drawn by a hash, from comparing them with every vector."""
     drawn = nodes.orderBy(F.xxhash64("node")).limit(sample).select("node", "part", "size", "vector").toPandas()
@@ -143,16 +170,16 @@ def recall_per_vector(truth: DataFrame, groups: DataFrame, few: int) -> tuple[fl
     return tuple(1.0 if share is None else share for share in row)
 
 
-def count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+def count_links(nodes: DataFrame, groups: DataFrame, threshold: float, tasks: int) -> DataFrame:
     """``node`` and ``linked``: over how many other vectors (copies counted) of its group it links with.
 
-    Every group is compared with itself in blocks of about ``BLOCK`` vectors; small groups share a task.
+    Every group is compared with itself in blocks of about ``BLOCK`` vectors; small groups share ``tasks``.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (nodes.join(groups, "node").join(sizes, "component").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(512))).otherwise(
+             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
                  F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))))
              .select("task", "component", "own", "other", "node", "copies", "vector"))
 
@@ -180,9 +207,10 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
     """Link vectors of equal label with a cosine of at least ``threshold`` and group them over chains of any length.
 
     One row per vector: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id it
-    reaches), ``kept`` (whether that is its own), ``audited_recall`` and ``audited_recall_small`` (that of vectors with at
-    most ``list_size`` links).  Orders are added until both reach ``recall``.  Vectors that are NULL, zero or hold NULL or
-    non-finite components, and those without a label, link with nothing.  Equal vectors are one node of the graph.
+    reaches), ``kept`` (whether that is its own), ``audited_recall``, ``audited_recall_small`` (that of vectors with at
+    most ``list_size`` links), ``audited_vectors`` (how many had links to find) and ``probe_recall`` (share of the planted
+    probes that were linked).  Orders are added until all three shares reach ``recall``.  Vectors that are NULL, zero or
+    hold NULL or non-finite components, and those without a label, link with nothing.  Equal vectors are one node.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
     vector = F.col("vector")
@@ -196,19 +224,28 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
                      F.size("vector").alias("size"), "vector").checkpoint())
     # Links within rounding of the threshold may count here and not there, so the audit does not ask for them.
     truth = audited(nodes, threshold + ROUNDING, audit).checkpoint()
+    asked = truth.select("b").distinct().count()
+    probes = planted(nodes, threshold + 1e-6, audit).checkpoint()
+    searched = nodes.union(probes.select(nodes.columns)).checkpoint()
+    probed = probes.select(F.col("source").alias("a"), F.col("node").alias("b"))
     near = None
     for attempt in itertools.count():
-        fresh = neighbours_in_orders(nodes, floor, orders, seed=attempt)
+        fresh = neighbours_in_orders(searched, floor, orders, seed=attempt)
         near = (fresh if near is None else near.union(fresh).distinct()).checkpoint()
         for _ in range(rounds):
-            near = near.union(neighbours_of_neighbours(near, nodes, floor, list_size)).checkpoint()
+            near = near.union(neighbours_of_neighbours(near, searched, floor, list_size)).checkpoint()
         links = near.where(F.col("cosine") >= threshold).select("a", "b")
+        found_probes = recall_per_vector(probed, connected_components(links, "a", "b"), list_size)[0]
+        if found_probes < recall:
+            continue
+        for end in ("a", "b"):
+            links = links.join(probes.select(F.col("node").alias(end)), end, "left_anti")
         groups = connected_components(links, "a", "b").checkpoint()
         found, found_small = recall_per_vector(truth, groups, list_size)
         if min(found, found_small) >= recall:
             break
     counted = nodes.select("node", "copies").join(groups, "node", "left").join(
-        count_links(nodes, groups, threshold), "node", "left")
+        count_links(nodes, groups, threshold, max(64, searched.count() // BLOCK)), "node", "left")
     by_vector = (usable.select("vec_id", "label", "vector").join(
         nodes.select("node", "vector", "part"),
         (usable["vector"] == nodes["vector"]) & (F.pmod(F.xxhash64("label"), F.lit(2**40)) == F.col("part")))
@@ -219,7 +256,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-            .withColumns({"audited_recall": F.lit(found), "audited_recall_small": F.lit(found_small)}))
+            .withColumns({"audited_recall": F.lit(found), "audited_recall_small": F.lit(found_small),
+                          "audited_vectors": F.lit(asked), "probe_recall": F.lit(found_probes)}))
 
 
 def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,38 @@ def test_documents_stay_where_none_names_its_language(spark):
                                       "doc_id long, text string, lang string")
     kept = corpus_pipeline.in_known_languages(spark, documents, "")
     assert kept.columns == documents.columns and [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_rare_pairs_are_found_and_the_search_is_measured(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.standard_normal((5000, 24))
+    vectors[20:40] = vectors[:20] + draw.standard_normal((20, 24)) * 0.02
+    rows = embedding_duplicates(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"),
+        audit=100).collect()
+    assert len(rows) == 5000
+    assert {(r.component_id, r.vec_id) for r in rows if not r.kept} == {(i, i + 20) for i in range(20)}
+    assert sum(r.n_links for r in rows) == 40
+    assert rows[0].probe_recall >= 0.98 and 0 <= rows[0].audited_vectors <= 100
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, other, third = ("the ferry left at noon and we stayed on the pier", "a quite different text about bread and cheese",
+                         "seven gulls sat on the roof of the old harbour office")
+    rows = [(1, one, "x", "y"), (2, one, "x", "y"), (2, other, "x", "y"), (None, third, "x", "y"), (None, third, "x", "y"),
+            (3, other, "x", "y"), (3, other, "x", "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string, place string")
+    kept = corpus_pipeline.one_of_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted([(1, one), (2, other), (None, third)], key=str)
+
+
+def test_stages_bear_columns_named_like_their_own(spark, odd):
+    documents = spark.read.parquet(f"{odd}/documents.parquet").selectExpr(
+        "*", "1 AS lang_pred", "'x' AS clean_text", "2 AS score", "3 AS row", "4 AS key", "5 AS place", "6 AS spans").limit(300)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, documents, odd).checkpoint()
+        assert result.columns == documents.columns and result.count() > 200, name
+        assert result.where("lang_pred = 1 AND clean_text = 'x' AND place = 5").count() == result.count()
+        empty = stage(spark, documents.limit(0), odd)
+        assert empty.columns == documents.columns and empty.count() == 0, name

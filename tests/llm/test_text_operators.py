@@ -211,3 +211,39 @@ def test_url_statistics_cover_addresses_outside_the_sample(spark):
     rows = by_id(url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules, sample=60,
                                        trees=2).withColumnRenamed("page_id", "doc_id"))
     assert all(rows[n * 10 + 5]["verdict"] == ("allow", "block")[n % 2] for n in range(10, 50))
+
+
+def test_new_hosts_with_addresses_like_blocked_ones_are_blocked(spark):
+    # Made-up addresses, each on a host of its own: the ones full of digits were blocked.
+    rows = [(i, f"https://host{chr(97 + i % 26)}{chr(97 + i // 26)}.{'com' if i % 2 else 'org'}/"
+                + ("8837261/9934/177263" if i % 2 else "about/our/garden")) for i in range(120)]
+    rules = [(url_filter.BLOCK if i % 2 else url_filter.ALLOW, url.split("/")[2] + "/") for i, url in rows[:80]]
+    judged = {r["page_id"]: r for r in url_filter.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    verdicts = [judged[i]["verdict"] == (url_filter.BLOCK if i % 2 else url_filter.ALLOW) for i in range(80, 120)]
+    assert all(judged[i]["rule"] is None for i in range(80, 120)) and sum(verdicts) >= 38
+
+
+@pytest.mark.parametrize("number", [0, 1, 2, 3, 5, 8])
+def test_toxicity_with_very_few_labels(spark, documents, number):
+    labels = spark.createDataFrame([(i, (i + 1) % 2) for i in range(4, 4 + number)] * 2, "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents, labels)
+    rows = toxicity.score_toxicity(documents, model).collect()
+    assert len(rows) == len(TEXTS) and all(0 <= row["score"] <= 1 for row in rows)
+
+
+def test_letters_of_any_script_but_no_number_signs():
+    assert not any(map(language.has_letter, ["", "½ ² ①", "12_34", "🙂 …"]))
+    assert all(map(language.has_letter, ["½a", "é", "日", "ʰ", "7ж"]))
+
+
+def test_language_sample_counts_each_id_once(spark):
+    rows = [(7, "la mer est belle", "fr")] * 60 + [(8, "the sea is calm", "en"), (9, None, "en"), (None, "x", "de")]
+    seen = []
+    original = language.train_tagger
+    language.train_tagger = lambda texts, labels, **_: seen.append((texts, labels)) or original(texts, labels, steps=2)
+    try:
+        language.fit_language_tagger(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    finally:
+        language.train_tagger = original
+    assert seen == [(["la mer est belle", "the sea is calm"], ["fr", "en"])]
