@@ -1,18 +1,21 @@
 """Log-probability of texts under an interpolated modified Kneser-Ney word model.
 
-The model looks one word back.  Spark counts words and word pairs; every reduce task writes its share of the counts
-as a hash-sorted array file in the shared checkpoint folder, and the scoring tasks memory-map those files, so no
-process ever loads the model and its size may exceed any worker's memory.
+The model looks two words back.  Spark counts words and word triples; every reduce task writes its share of the counts
+as sorted array files in the shared checkpoint folder, and the scoring tasks memory-map those files, so no process ever
+loads the model and its size may exceed any worker's memory.  Counts are exact at any size: most take one byte, and larger
+ones stand in a list of their own.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased.  One end mark follows each text and
-counts as a token; it also stands before the first word as that word's context.
+counts as a token; it also stands twice before the first word as that word's context.
 """
 
 from __future__ import annotations
 
+import io
 import os
 import shutil
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from funnelcake.llm.batches import fold, keyed_texts, rows_of_text, shared_folder, write_whole
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+TOKENS_PER_SHARD = 4_000_000
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 END_OF_TEXT = np.uint64(0x5851F42D4C957F2D)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -67,19 +71,22 @@ def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Number of the file that holds a key; keys are spread evenly and files hold ascending key ranges."""
-    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    """Number of the file that holds a key; evenly spread keys are cut into ascending ranges."""
+    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
-def pack(sorted_keys: np.ndarray) -> bytes:
-    """Ascending keys as the bytes of their differences, high bytes together, which shuffle compression shrinks."""
-    gaps = np.diff(sorted_keys, prepend=np.uint64(0))
-    return np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes: the lowest byte of all, then the next one, as far as any is used.  Shuffles compress that well."""
+    values = np.ascontiguousarray(values, np.uint64)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :data[0]] = planes.T
+    return values.view(np.uint64).ravel()
 
 
 def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -92,42 +99,73 @@ def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *(np.add.reduceat(value[order], first) for value in values)
 
 
-def packed_rows(shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with its keys and values; ``keys`` ascend."""
-    cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
-    spans = [(s, a, b) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.RecordBatch.from_pydict({
-        "shard": pa.array([s for s, _, _ in spans], pa.int32()),
-        "keys": pa.array([pack(keys[a:b]) for _, a, b in spans], pa.binary()),
-        "values": pa.array([np.stack([v[a:b] for v in values]).astype(np.uint32).tobytes() for _, a, b in spans],
-                           pa.binary()),
-    })
+def sum_by_pair(high: np.ndarray, low: np.ndarray, below: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct ascending ``high``; then, sorted by both, the place of high, ``low`` (under ``below``) and summed values."""
+    high, place = np.unique(high, return_inverse=True)
+    keys, values = sum_by_key(place.astype(np.uint64) * np.uint64(below) + low, values)
+    return high, (keys // np.uint64(below)).astype(np.int64), keys % np.uint64(below), values
 
 
-PACKED = "shard int, keys binary, values binary"
+PACKED = "shard int, columns array<binary>"
 
 
-def merged(rows: pd.DataFrame, columns: int) -> tuple[np.ndarray, ...]:
-    """Sum the packed rows of one shard."""
-    keys = np.concatenate([unpack(data) for data in rows["keys"]])
-    values = np.concatenate([np.frombuffer(data, np.uint32).reshape(columns, -1) for data in rows["values"]], axis=1)
-    return sum_by_key(keys, *values.astype(np.int64))
+def packed_rows(shard: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pd.DataFrame:
+    """One row per shard with its keys, which ascend, and their values."""
+    order = np.argsort(shard, kind="stable")
+    numbers, starts = np.unique(shard[order], return_index=True)
+    parts = [order[start:stop] for start, stop in zip(starts, [*starts[1:], len(order)])]
+    return pd.DataFrame({"shard": numbers.astype(np.int32), "columns": [
+        [pack(np.diff(keys[part], prepend=np.uint64(0))), *(pack(value[part]) for value in values)] for part in parts]})
 
 
-class SortedTable:
-    """Hash-sorted array files, one per shard, opened as memory maps on first use."""
+def unpacked(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Keys and values of all packed rows, one after the other."""
+    keys, *values = zip(*rows["columns"])
+    return [np.concatenate([np.cumsum(unpack(data), dtype=np.uint64) for data in keys]),
+            *(np.concatenate([unpack(data) for data in column]).astype(np.int64) for column in values)]
 
-    def __init__(self, folder: str, name: str, sizes: list[int], columns: int):
-        self.folder, self.name, self.sizes, self.columns = folder, name, sizes, columns
-        self.starts = np.concatenate(([0], np.cumsum(sizes)))
-        self.opened: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def shard(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        if number not in self.opened:
-            path, size = os.path.join(self.folder, f"{self.name}-{number}"), self.sizes[number]
-            self.opened[number] = (np.memmap(path, np.uint64, "r", 0, size),
-                                   np.memmap(path, np.uint32, "r", 8 * size, (self.columns, size)))
-        return self.opened[number]
+def write_array(folder: str, name: str, array: np.ndarray) -> None:
+    data = io.BytesIO()
+    np.save(data, array)
+    write_whole(os.path.join(folder, f"{name}.npy"), data.getvalue())
+
+
+def smallest(values: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest unsigned type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+class ArrayFiles:
+    """Arrays of a folder, memory-mapped on first use."""
+
+    def __init__(self, folder: str):
+        self.folder, self.opened = folder, {}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self.opened:
+            self.opened[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+        return self.opened[name]
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.opened or os.path.exists(os.path.join(self.folder, f"{name}.npy"))
+
+    def __reduce__(self):
+        return ArrayFiles, (self.folder,)
+
+
+@dataclass
+class HashTable:
+    """Values of 64-bit hashes, in one pair of files for each range of hashes."""
+
+    files: ArrayFiles
+    name: str
+    sizes: list[int]
+    columns: int
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return np.concatenate(([0], np.cumsum(self.sizes)))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key its place in the whole table (-1 if absent) and its values (0 if absent)."""
@@ -137,7 +175,7 @@ class SortedTable:
         cuts = np.searchsorted(shard_of(wanted, len(self.sizes)), np.arange(len(self.sizes) + 1))
         for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if b > a and self.sizes[number]:
-                held, columns = self.shard(number)
+                held, columns = self.files[f"hashes-{number}"], self.files[f"{self.name}-{number}"]
                 at = np.minimum(np.searchsorted(held, wanted[a:b]), len(held) - 1)
                 hit = np.flatnonzero(held[at] == wanted[a:b])
                 places[a + hit] = self.starts[number] + at[hit]
@@ -145,8 +183,67 @@ class SortedTable:
         return places[back], values[:, back]
 
 
-def write_shard(folder: str, name: str, number: int, keys: np.ndarray, values: np.ndarray) -> None:
-    write_whole(os.path.join(folder, f"{name}-{number}"), keys.tobytes() + values.astype(np.uint32).tobytes())
+@dataclass
+class CountTable:
+    """Counts of numbered things, in a set of files for each shard.
+
+    Numbers ascend.  Their lowest 32 bits are stored, and where each value of the bits above begins.
+    """
+
+    files: ArrayFiles
+    name: str
+    columns: int
+
+    @staticmethod
+    def write(folder: str, name: str, numbers: np.ndarray, *counts: np.ndarray) -> None:
+        most = int(numbers[-1]) if len(numbers) else 0
+        shift = min(32, max(0, most.bit_length() - len(numbers).bit_length() + 3))
+        high = (numbers >> np.uint64(shift)).astype(np.int64)
+        counts = np.stack(counts)
+        large = np.flatnonzero(counts.ravel() >= 255)
+        write_array(folder, f"{name}-begins", smallest(np.searchsorted(high, np.arange((most >> shift) + 2))))
+        write_array(folder, f"{name}-shift", np.array(shift))
+        write_array(folder, f"{name}-low", (numbers & np.uint64(2**32 - 1)).astype(np.uint32))
+        write_array(folder, f"{name}-counts", np.minimum(counts, 255).astype(np.uint8))
+        write_array(folder, f"{name}-large", np.stack([large, counts.ravel()[large]]))
+        write_array(folder, f"{name}-kinds", np.array([(counts[0] == n).sum() for n in (1, 2, 3, 4)]))
+
+    def find(self, shard: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each number its row in its shard (-1 if absent) and its counts (0 if absent)."""
+        rows, counts = np.full(len(numbers), -1, np.int64), np.zeros((self.columns, len(numbers)), np.int64)
+        order = np.argsort(shard, kind="stable")
+        found, starts = np.unique(shard[order], return_index=True)
+        for number, start, stop in zip(found.tolist(), starts, [*starts[1:], len(order)]):
+            if f"{self.name}-{number}-low" in self.files:
+                own = order[start:stop]
+                rows[own], counts[:, own] = self._find_in(f"{self.name}-{number}", numbers[own])
+        return rows, counts
+
+    def _find_in(self, name: str, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low, begins, small, large = (self.files[f"{name}-{part}"] for part in ("low", "begins", "counts", "large"))
+        high = np.minimum(numbers >> np.uint64(self.files[f"{name}-shift"]), np.uint64(len(begins) - 1)).astype(np.int64)
+        start, end = (begins[np.minimum(high + more, len(begins) - 1)].astype(np.int64) for more in (0, 1))
+        stop, wanted = end.copy(), (numbers & np.uint64(2**32 - 1)).astype(np.uint32)
+        while (left := np.flatnonzero(start < end)).size:
+            middle = (start[left] + end[left]) // 2
+            less = low[middle] < wanted[left]
+            start[left[less]] = middle[less] + 1
+            end[left[~less]] = middle[~less]
+        hit = np.flatnonzero(start < stop)
+        hit = hit[low[start[hit]] == wanted[hit]]
+        rows, counts = np.full(len(numbers), -1, np.int64), np.zeros((len(small), len(numbers)), np.int64)
+        rows[hit] = start[hit]
+        for column, values in enumerate(small):
+            held = values[rows[hit]].astype(np.int64)
+            more = np.flatnonzero(held == 255)
+            held[more] = large[1][np.searchsorted(large[0], column * len(low) + rows[hit[more]])]
+            counts[column, hit] = held
+        return rows, counts
+
+    def kinds(self, shards: int) -> np.ndarray:
+        """How many things were counted once, twice, three and four times, by their first count."""
+        names = [f"{self.name}-{number}-kinds" for number in range(shards)]
+        return sum((self.files[name] for name in names if name in self.files), np.zeros(4, np.int64))
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -162,155 +259,185 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.9, 2.9])
 
 
+def seen_kinds(counts: np.ndarray) -> list[np.ndarray]:
+    """1 where a count is one, two, or more."""
+    return [(counts == 1).astype(np.int64), (counts == 2).astype(np.int64), (counts > 2).astype(np.int64)]
+
+
+def words_before(tokens: np.ndarray, end: np.integer) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first token before each token; the end mark where a text begins."""
+    previous = np.concatenate(([end], tokens[:-1])).astype(tokens.dtype)
+    second = np.concatenate(([end], previous[:-1])).astype(tokens.dtype)
+    return np.where(previous == end, end, second).astype(tokens.dtype), previous
+
+
 @dataclass
 class WordModel:
-    """A fitted model: where its array files lie, and the few numbers that hold for all of them."""
+    """A fitted model: where its array files lie, and the few numbers that hold for all of them.
+
+    Only triples are counted as often as they occur.  A pair counts how many words precede it, as a word does.
+    """
 
     folder: str
-    words: SortedTable      # per word: count, words that precede it, followers seen once, twice, more often
-    pairs: SortedTable      # per word pair: count
+    words: HashTable        # per word: count, words that precede it, followers: sum of pair counts, counted 1, 2, more
+    contexts: CountTable    # per pair that something follows: how often; followers seen once, twice, more often
+    triples: CountTable     # per triple, by its context's row and its last word: count
+    pairs: CountTable       # per pair: words that precede it
+    shards: int
     tokens: int
     vocabulary: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: list[np.ndarray]     # of words, pairs and triples
     preceding: np.ndarray   # words preceded by 1, 2, 3 or more words; all distinct pairs
 
     def token_scores(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each token in training, and its log10 probability after the token before it."""
+        """Count of each token in training, and its log10 probability after the two tokens before it."""
+        of_words, of_pairs, of_triples = self.discounts
+        size = np.uint64(max(self.vocabulary, 1))
         places, columns = self.words.find(np.concatenate(([END_OF_TEXT], tokens)))
-        context, places = places[:-1], places[1:]
-        context_count, context_followers = columns[0, :-1], columns[2:, :-1]
+        end, places, first = places[0], places[1:], columns[:, :1]
+        second, previous = words_before(places, end)
+        before = np.concatenate((first, columns[:, 1:-1]), axis=1)
         count, preceded = columns[:2, 1:]
-        spread = self.word_discounts @ self.preceding[:3] / self.preceding[3] if self.preceding[3] else 1.0
-        low = (preceded - np.where(preceded > 0, self.word_discounts[np.clip(preceded, 1, 3) - 1], 0)) \
-            / max(self.preceding[3], 1) + spread / (self.vocabulary + 1)
-        known = (context >= 0) & (places >= 0)
-        pair_count = np.zeros(len(tokens), np.int64)
-        pair_count[known] = self.pairs.find(pair_key(context[known], places[known], self.vocabulary))[1][0]
-        taken = np.where(pair_count > 0, self.pair_discounts[np.clip(pair_count, 1, 3) - 1], 0)
-        total = np.maximum(context_count, 1)
-        left = np.where(context_count > 0, self.pair_discounts @ context_followers / total, 1.0)
-        return count, np.log10((pair_count - taken) / total + left * low)
-
-
-def pair_key(context: np.ndarray, word: np.ndarray, vocabulary: int) -> np.ndarray:
-    """One number per word pair, spread evenly over all 64-bit numbers by an odd factor that can be undone."""
-    if vocabulary >= 2**32:
-        raise ValueError(f"word pairs need fewer than 2^32 distinct words, got {vocabulary}")
-    return (context.astype(np.uint64) * np.uint64(vocabulary) + word.astype(np.uint64)) * BASE
 
+        spread = of_words @ self.preceding[:3] / self.preceding[3] if self.preceding[3] else 1.0
+        chance = (preceded - taken(preceded, of_words)) / max(self.preceding[3], 1) + spread / (self.vocabulary + 1)
 
-def _count_in_batches(keys_of: Callable[[list[str]], np.ndarray], shards: int):
-    """A map task that counts keys over its whole partition and emits one packed row per shard."""
+        known = np.flatnonzero((previous >= 0) & (places >= 0))
+        pair = previous[known].astype(np.uint64) * size + places[known].astype(np.uint64)
+        seen = np.zeros(len(tokens), np.int64)
+        seen[known] = self.pairs.find(shard_of(pair * BASE, self.shards), pair)[1][0]
+        chance = interpolated(seen, before[2], before[3:], of_pairs, chance)
+
+        known = np.flatnonzero((second >= 0) & (previous >= 0))
+        context = second[known].astype(np.uint64) * size + previous[known].astype(np.uint64)
+        shard = shard_of(context * BASE, self.shards)
+        row, follows = self.contexts.find(shard, context)
+        seen = np.zeros(len(tokens), np.int64)
+        both = np.flatnonzero((row >= 0) & (places[known] >= 0))
+        triple = row[both].astype(np.uint64) * size + places[known[both]].astype(np.uint64)
+        seen[known[both]] = self.triples.find(shard[both], triple)[1][0]
+        chance[known] = interpolated(seen[known], follows[0], follows[1:], of_triples, chance[known])
+        return count, np.log10(chance)
+
+
+def taken(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return np.where(counts > 0, discount[np.clip(counts, 1, 3) - 1], 0)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
 
-        def summed():
-            keys = np.concatenate([k for k, _ in held])
-            return sum_by_key(keys, np.concatenate([c for _, c in held]))
+def interpolated(counts: np.ndarray, total: np.ndarray, kinds: np.ndarray, discount: np.ndarray,
+                 lower: np.ndarray) -> np.ndarray:
+    """Discounted share of a context's counts, and what was taken off spread by the ``lower`` order's chance."""
+    left = np.where(total > 0, discount @ kinds / np.maximum(total, 1), 1.0)
+    return (counts - taken(counts, discount)) / np.maximum(total, 1) + left * lower
 
+
+def counted(arrays_of: Callable[[list[str]], tuple[np.ndarray, ...]], packed: Callable[..., pd.DataFrame]):
+    """A map task that gathers arrays over its whole partition and packs them together, some million tokens at a time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        schema = pa.schema([("shard", pa.int32()), ("columns", pa.list_(pa.binary()))])
+        packed_batch = lambda: pa.RecordBatch.from_pandas(packed(*map(np.concatenate, zip(*held))), schema, False)
         for batch in batches:
             for _, texts in rows_of_text(batch):
-                keys = np.sort(keys_of(texts))
-                held.append(sum_by_key(keys, np.ones(len(keys), np.int64)))
+                held.append(arrays_of(texts))
                 size += len(held[-1][0])
                 if size > FLUSH_TOKENS:
-                    yield packed_rows(shards, *summed())
+                    yield packed_batch()
                     held, size = [], 0
         if size:
-            yield packed_rows(shards, *summed())
+            yield packed_batch()
 
     return count
 
 
 def fit_word_model(documents: DataFrame, text_col: str = "text") -> WordModel:
-    """Count words and word pairs of all texts and write the model files.
+    """Count words and word triples of all texts and write the model files.
 
     NULL counts as the empty text, which holds the end mark only.  An empty table gives a model in which every word
     is unknown.  The folder named in the result belongs to the caller.
     """
     spark = documents.sparkSession
     folder = shared_folder(spark, "word-model")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = ArrayFiles(folder)
+    word_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(text_col).alias("text"))
 
+    def pack_words(words: np.ndarray) -> pd.DataFrame:
+        words, count = sum_by_key(words, np.ones(len(words), np.int64))
+        return packed_rows(shard_of(words, word_shards), words, count)
+
     def write_words(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, count = merged(rows, 1)
+        words, count = sum_by_key(*unpacked(rows))
         number = int(rows["shard"].iloc[0])
-        write_shard(folder, "counts", number, keys, np.stack([count]))
-        return pd.DataFrame({"shard": [number], "size": [len(keys)], "total": [int(count.sum())]})
+        write_array(folder, f"hashes-{number}", words)
+        write_array(folder, f"counts-{number}", smallest(count)[None])
+        return pd.DataFrame({"shard": [number], "size": [len(words)], "total": [int(count.sum())]})
 
-    found = (texts.mapInArrow(_count_in_batches(lambda t: token_hashes(t)[0], shards), PACKED)
+    found = (texts.mapInArrow(counted(lambda t: token_hashes(t)[:1], pack_words), PACKED)
              .groupBy("shard").applyInPandas(write_words, "shard int, size long, total long").collect())
-    sizes = [0] * shards
+    sizes = [0] * word_shards
     for row in found:
         sizes[row["shard"]] = row["size"]
     vocabulary, tokens = sum(sizes), sum(row["total"] for row in found)
-    counts = SortedTable(folder, "counts", sizes, 1)
-    first_place = counts.starts
-
-    def pairs_of(texts: list[str]) -> np.ndarray:
-        places = counts.find(np.concatenate(([END_OF_TEXT], token_hashes(texts)[0])))[0]
-        return pair_key(places[:-1], places[1:], vocabulary)
+    if vocabulary >= 2**32:
+        raise ValueError(f"word pairs need fewer than 2^32 distinct words, got {vocabulary}")
+    words = HashTable(files, "counts", sizes, 1)
+    first_place = words.starts
+    shards = max(word_shards, tokens // TOKENS_PER_SHARD)
+    size = np.uint64(max(vocabulary, 1))
+
+    def triples_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        places = words.find(np.concatenate(([END_OF_TEXT], token_hashes(texts)[0])))[0].astype(np.uint64)
+        second, previous = words_before(places[1:], places[0])
+        return second * size + previous, places[1:]
+
+    def pack_triples(context: np.ndarray, word: np.ndarray) -> pd.DataFrame:
+        context, at, word, count = sum_by_pair(context, word, vocabulary, np.ones(len(word), np.int64))
+        return packed_rows(shard_of(context * BASE, shards)[at], context[at], word, count)
+
+    def write_triples(rows: pd.DataFrame) -> pd.DataFrame:
+        context, word, count = unpacked(rows)
+        context, at, word, count = sum_by_pair(context, word.astype(np.uint64), vocabulary, count)
+        number = int(rows["shard"].iloc[0])
+        CountTable.write(folder, f"triples-{number}", at.astype(np.uint64) * size + word, count)
+        starts = np.searchsorted(at, np.arange(len(context)))
+        CountTable.write(folder, f"contexts-{number}", context,
+                         *(np.add.reduceat(values, starts) for values in (count, *seen_kinds(count))))
+        pair, preceded = sum_by_key(context[at] % size * size + word, np.ones(len(word), np.int64))
+        return packed_rows(shard_of(pair * BASE, shards), pair, preceded)
 
     def write_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, count = merged(rows, 1)
-        number = int(rows["shard"].iloc[0])
-        write_shard(folder, "pairs", number, keys, np.stack([count]))
-        plain = keys * BASE_INVERSE
-        context, word = plain // np.uint64(vocabulary), plain % np.uint64(vocabulary)
-        kinds = np.stack([count == 1, count == 2, count > 2]).astype(np.int64)
-        none = np.zeros(len(keys), np.int64)
-        places, *values = sum_by_key(np.concatenate((context, word)),
-                                     np.concatenate((none, none + 1)),
-                                     *(np.concatenate((kind, none)) for kind in kinds))
-        cuts = np.searchsorted(places.astype(np.int64), first_place)
-        spans = [(s, a, b) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pd.DataFrame({
-            "shard": [s for s, _, _ in spans],
-            "keys": [pack(places[a:b]) for _, a, b in spans],
-            "values": [np.stack([v[a:b] for v in values]).astype(np.uint32).tobytes() for _, a, b in spans],
-            "pair_shard": number, "pairs": len(keys),
-            "once": int((count == 1).sum()), "twice": int((count == 2).sum()),
-            "thrice": int((count == 3).sum()), "four": int((count == 4).sum()),
-        })
+        pair, preceded = sum_by_key(*unpacked(rows))
+        CountTable.write(folder, f"pairs-{int(rows['shard'].iloc[0])}", pair, preceded)
+        none = np.zeros(len(pair), np.int64)
+        place, *values = sum_by_key(np.concatenate((pair // size, pair % size)), np.concatenate((none, none + 1)),
+                                    *(np.concatenate((column, none)) for column in (preceded, *seen_kinds(preceded))))
+        return packed_rows(np.searchsorted(first_place, place.astype(np.int64), "right") - 1, place, *values)
 
     def write_neighbours(rows: pd.DataFrame) -> pd.DataFrame:
-        places, *values = merged(rows, 4)
+        place, *values = sum_by_key(*unpacked(rows))
         number = int(rows["shard"].iloc[0])
-        held, count = counts.shard(number)
-        columns = np.zeros((5, len(held)), np.int64)
-        columns[0] = count[0]
-        columns[1:, places.astype(np.int64) - first_place[number]] = values
-        write_shard(folder, "words", number, held, columns)
-        preceded = columns[1]
-        sizes = rows.drop_duplicates("pair_shard")
-        return pd.DataFrame({
-            "pair_shard": sizes["pair_shard"], "pairs": sizes["pairs"], "once": sizes["once"],
-            "twice": sizes["twice"], "thrice": sizes["thrice"], "four": sizes["four"], "shard": number,
-            **{f"preceded_{n}": int((preceded == n).sum()) for n in (1, 2, 3, 4)}, "preceded": int(preceded.sum()),
-            "preceded_more": int((preceded > 2).sum()),
-        })
-
-    counted = "pair_shard int, pairs long, once long, twice long, thrice long, four long"
-    preceded = ", ".join(f"preceded_{n} long" for n in (1, 2, 3, 4))
-    stored = (texts.mapInArrow(_count_in_batches(pairs_of, shards), PACKED)
-              .groupBy("shard").applyInPandas(write_pairs, f"{PACKED}, {counted}")
-              .groupBy("shard").applyInPandas(
-                  write_neighbours, f"{counted}, shard int, {preceded}, preceded long, preceded_more long")
-              .collect())
-    by_pair = {row["pair_shard"]: row for row in stored}
-    by_word = {row["shard"]: row for row in stored}
-    total = lambda rows, name: sum(row[name] for row in rows.values())
+        columns = np.zeros((6, sizes[number]), np.int64)
+        columns[0] = files[f"counts-{number}"][0]
+        columns[1:, place.astype(np.int64) - first_place[number]] = values
+        write_array(folder, f"words-{number}", smallest(columns))
+        kinds = [int((columns[1] == n).sum()) for n in (1, 2, 3, 4)]
+        return pd.DataFrame([[*kinds, int((columns[1] > 2).sum()), int(columns[1].sum())]], columns=names)
+
+    names = ["once", "twice", "thrice", "four", "more", "pairs"]
+    by_word = (texts.mapInArrow(counted(triples_of, pack_triples), PACKED)
+               .groupBy("shard").applyInPandas(write_triples, PACKED)
+               .groupBy("shard").applyInPandas(write_pairs, PACKED)
+               .groupBy("shard").applyInPandas(write_neighbours, ", ".join(f"{name} long" for name in names))
+               .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]).first())
+    contexts, triples, pairs = (CountTable(files, name, columns) for name, columns in (
+        ("contexts", 4), ("triples", 1), ("pairs", 1)))
     return WordModel(
-        folder=folder,
-        words=SortedTable(folder, "words", sizes, 5),
-        pairs=SortedTable(folder, "pairs", [by_pair[s]["pairs"] if s in by_pair else 0 for s in range(shards)], 1),
-        tokens=tokens, vocabulary=vocabulary,
-        pair_discounts=discounts(np.array([total(by_pair, n) for n in ("once", "twice", "thrice", "four")])),
-        word_discounts=discounts(np.array([total(by_word, f"preceded_{n}") for n in (1, 2, 3, 4)])),
-        preceding=np.array([total(by_word, n) for n in ("preceded_1", "preceded_2", "preceded_more", "preceded")]))
+        folder=folder, words=HashTable(files, "words", sizes, 6), contexts=contexts, triples=triples, pairs=pairs,
+        shards=shards, tokens=tokens, vocabulary=vocabulary,
+        discounts=[discounts(np.array(by_word[:4])), discounts(pairs.kinds(shards)), discounts(triples.kinds(shards))],
+        preceding=np.array([by_word[name] for name in ("once", "twice", "more", "pairs")]))
 
 
 def score_texts(documents: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

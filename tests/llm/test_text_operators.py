@@ -58,6 +58,63 @@ def test_word_model_is_a_distribution_and_its_base_score_is_exact(documents):
         assert sum(10 ** log[1] for log in logs) + 10 ** end == pytest.approx(1)
 
 
+def plain_kneser_ney(texts, asked):
+    """Log10 probability of each asked text, straight from the formulas, with dictionaries."""
+    tokens = lambda text: [None, None, *words_of(text), None]
+    triples = Counter(gram for text in texts for gram in zip(*(tokens(text)[i:] for i in range(3))))
+    pairs = Counter(gram[1:] for gram in triples)
+    words = Counter(gram[1] for gram in pairs)
+    tables = [{(w,): n for w, n in words.items()}, pairs, triples]
+    cuts, sums = [], []
+    for table in tables:
+        cuts.append([0, *ngram_scoring.discounts(np.array([list(table.values()).count(n) for n in (1, 2, 3, 4)]))])
+        total, left = Counter(), Counter()
+        for gram, n in table.items():
+            total[gram[:-1]] += n
+            left[gram[:-1]] += cuts[-1][min(n, 3)]
+        sums.append((total, left))
+    size = len({w for text in texts for w in [*words_of(text), None]})
+
+    def chance(gram):
+        if not gram:
+            return 1 / (size + 1)
+        table, cut, (total, left) = (x[len(gram) - 1] for x in (tables, cuts, sums))
+        if not total[gram[:-1]]:
+            return chance(gram[1:])
+        n = table.get(gram, 0)
+        return (n - cut[min(n, 3)] + left[gram[:-1]] * chance(gram[1:])) / total[gram[:-1]]
+
+    return [sum(math.log10(chance(gram)) for gram in zip(*(tokens(text)[i:] for i in range(3)))) for text in asked]
+
+
+def test_word_model_equals_the_plain_formulas(spark):
+    draw = np.random.default_rng(2)
+    words = ["w%d" % i for i in range(40)]
+    texts = [" ".join(draw.choice(words, draw.integers(0, 30), p=np.arange(40, 0, -1) / 820)) for _ in range(150)]
+    asked = [*texts[:20], "w1 new w2 w3", "new", "", None, "W1 w2 w39 w38 w37"]
+    learned = spark.createDataFrame([(t,) for t in [*texts, *["w0 w0 w0"] * 400]], "text string").repartition(5)
+    model = ngram_scoring.fit_word_model(learned)
+    got = by_id(ngram_scoring.score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model))
+    expected = plain_kneser_ney([*texts, *["w0 w0 w0"] * 400], asked)
+    assert [got[i]["score"] for i in range(len(asked))] == pytest.approx(expected)
+
+
+def test_counts_of_any_size_are_kept(tmp_path):
+    numbers = np.sort(np.random.default_rng(1).choice(2**45, 5000, replace=False)).astype(np.uint64)
+    counts = np.random.default_rng(2).integers(1, 300, 5000)
+    counts[::500] = 2**40 + np.arange(10)
+    ngram_scoring.CountTable.write(str(tmp_path), "t-0", numbers, counts, counts[::-1])
+    table = ngram_scoring.CountTable(ngram_scoring.ArrayFiles(str(tmp_path)), "t", 2)
+    asked = np.concatenate((numbers, numbers + np.uint64(1), np.array([0, 2**63], np.uint64)))
+    rows, values = table.find(np.zeros(len(asked), np.int64), asked)
+    expected = {int(n): i for i, n in enumerate(numbers)}
+    assert rows.tolist() == [expected.get(int(n), -1) for n in asked]
+    assert values[:, :5000].tolist() == [counts.tolist(), counts[::-1].tolist()]
+    assert not table.find(np.ones(3, np.int64), asked[:3])[1].any()
+    for values in (numbers, np.array([], np.uint64), np.array([2**64 - 1, 0], np.uint64)):
+        assert ngram_scoring.unpack(ngram_scoring.pack(values)).tolist() == values.tolist()
+
+
 def test_word_model_of_nothing_knows_nothing(documents):
     model = ngram_scoring.fit_word_model(documents.limit(0))
     rows = by_id(ngram_scoring.score_texts(documents, model))
