@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from funnelcake.llm.batches import fold, keyed_texts, rows_of_text, shared_folde
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 TOKENS_PER_SHARD = 4_000_000
+CHARACTERS_AT_ONCE = 3_000_000
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 END_OF_TEXT = np.uint64(0x5851F42D4C957F2D)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -72,18 +74,19 @@ def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Number of the file that holds a key; evenly spread keys are cut into ascending ranges."""
-    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.min_scalar_type(shards))
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes: the lowest byte of all, then the next one, as far as any is used.  Shuffles compress that well."""
+    """Numbers as compressed bytes: the lowest byte of all, then the next one, as far as any is used."""
     values = np.ascontiguousarray(values, np.uint64)
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, :data[0]] = planes.T
     return values.view(np.uint64).ravel()
@@ -144,7 +147,8 @@ class ArrayFiles:
 
     def __getitem__(self, name: str) -> np.ndarray:
         if name not in self.opened:
-            self.opened[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+            # A plain array over the mapped file, as indexing the mapping's own class is slow.
+            self.opened[name] = np.asarray(np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r"))
         return self.opened[name]
 
     def __contains__(self, name: str) -> bool:
@@ -197,7 +201,7 @@ class CountTable:
     @staticmethod
     def write(folder: str, name: str, numbers: np.ndarray, *counts: np.ndarray) -> None:
         most = int(numbers[-1]) if len(numbers) else 0
-        shift = min(32, max(0, most.bit_length() - len(numbers).bit_length() + 3))
+        shift = min(32, max(0, most.bit_length() - len(numbers).bit_length() + 4))
         high = (numbers >> np.uint64(shift)).astype(np.int64)
         counts = np.stack(counts)
         large = np.flatnonzero(counts.ravel() >= 255)
@@ -211,7 +215,8 @@ class CountTable:
     def find(self, shard: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each number its row in its shard (-1 if absent) and its counts (0 if absent)."""
         rows, counts = np.full(len(numbers), -1, np.int64), np.zeros((self.columns, len(numbers)), np.int64)
-        order = np.argsort(shard, kind="stable")
+        order = np.argsort(numbers)             # neighbours in the files are read one after the other
+        order = order[np.argsort(shard[order], kind="stable")]
         found, starts = np.unique(shard[order], return_index=True)
         for number, start, stop in zip(found.tolist(), starts, [*starts[1:], len(order)]):
             if f"{self.name}-{number}-low" in self.files:
@@ -222,17 +227,18 @@ class CountTable:
     def _find_in(self, name: str, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low, begins, small, large = (self.files[f"{name}-{part}"] for part in ("low", "begins", "counts", "large"))
         high = np.minimum(numbers >> np.uint64(self.files[f"{name}-shift"]), np.uint64(len(begins) - 1)).astype(np.int64)
-        start, end = (begins[np.minimum(high + more, len(begins) - 1)].astype(np.int64) for more in (0, 1))
-        stop, wanted = end.copy(), (numbers & np.uint64(2**32 - 1)).astype(np.uint32)
-        while (left := np.flatnonzero(start < end)).size:
-            middle = (start[left] + end[left]) // 2
-            less = low[middle] < wanted[left]
-            start[left[less]] = middle[less] + 1
-            end[left[~less]] = middle[~less]
-        hit = np.flatnonzero(start < stop)
-        hit = hit[low[start[hit]] == wanted[hit]]
+        begin, end = (begins[np.minimum(high + more, len(begins) - 1)].astype(np.int64) for more in (0, 1))
+        wanted, last = (numbers & np.uint64(2**32 - 1)).astype(np.uint32), len(low) - 1
+        # The last place below the wanted number, by steps of falling powers of two for all numbers at once.
+        below, step = begin - 1, 1 << int((end - begin).max(initial=0)).bit_length()
+        while step := step // 2:
+            tried = below + step
+            below += step * ((tried < end) & (low[np.minimum(tried, last)] < wanted))
+        place = below + 1
+        hit = np.flatnonzero(place < end)
+        hit = hit[low[place[hit]] == wanted[hit]]
         rows, counts = np.full(len(numbers), -1, np.int64), np.zeros((len(small), len(numbers)), np.int64)
-        rows[hit] = start[hit]
+        rows[hit] = place[hit]
         for column, values in enumerate(small):
             held = values[rows[hit]].astype(np.int64)
             more = np.flatnonzero(held == 255)
@@ -339,7 +345,7 @@ def counted(arrays_of: Callable[[list[str]], tuple[np.ndarray, ...]], packed: Ca
         schema = pa.schema([("shard", pa.int32()), ("columns", pa.list_(pa.binary()))])
         packed_batch = lambda: pa.RecordBatch.from_pandas(packed(*map(np.concatenate, zip(*held))), schema, False)
         for batch in batches:
-            for _, texts in rows_of_text(batch):
+            for _, texts in rows_of_text(batch, CHARACTERS_AT_ONCE):
                 held.append(arrays_of(texts))
                 size += len(held[-1][0])
                 if size > FLUSH_TOKENS:
@@ -451,7 +457,7 @@ def score_texts(documents: DataFrame, model: WordModel, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in rows_of_text(batch):
+            for first, texts in rows_of_text(batch, CHARACTERS_AT_ONCE):
                 tokens, lengths = token_hashes(texts)
                 count, logs = model.token_scores(tokens)
                 starts = np.cumsum(lengths) - lengths
