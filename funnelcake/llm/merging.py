@@ -1,19 +1,17 @@
 """Byte-pair merges of many words at once, in rounds over flat symbol arrays.
 
-A round finds the best-ranked pair of every word (a segmented minimum; the leftmost of equals), merges it in all words
+A round finds the best-ranked pair of every word (a segmented minimum), merges it at all its places in all words
 simultaneously, and compacts the arrays.  Words without a mergeable pair leave; the rounds end when none is left.
 Each word so sees the same merges, in the same order, as when its pairs were taken one by one from a queue.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable
 
 import numpy as np
 
 NONE = np.int64(2**31 - 1)
-LONG_WORD = 400
 
 
 class MergeTable:
@@ -51,34 +49,29 @@ class MergeTable:
         return self.rank[place], self.merged[place]
 
 
-def _merge_long(symbols: np.ndarray, table: MergeTable) -> np.ndarray:
-    """The merges of one very long word from a queue, whose work grows little faster than the word."""
-    ids, after = symbols.tolist(), list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    ranks, merged = table.look_up(symbols[:-1], symbols[1:])
-    queue = [(rank, at, ids[at], ids[at + 1], new)
-             for at, (rank, new) in enumerate(zip(ranks.tolist(), merged.tolist())) if rank != NONE]
-    heapq.heapify(queue)
-
-    def offer(at: int) -> None:
-        other = after[at]
-        if at >= 0 and other < len(ids):
-            rank, new = table.look_up(np.array([ids[at]]), np.array([ids[other]]))
-            if rank[0] != NONE:
-                heapq.heappush(queue, (int(rank[0]), at, ids[at], ids[other], int(new[0])))
-
-    while queue:
-        _, at, left, right, new = heapq.heappop(queue)
-        other = after[at]
-        if ids[at] != left or other >= len(ids) or ids[other] != right:
-            continue
-        ids[at], ids[other], after[at] = new, -1, after[other]
-        if after[at] < len(ids):
-            before[after[at]] = at
-        if before[at] >= 0:
-            offer(before[at])
-        offer(at)
-    return np.array([symbol for symbol in ids if symbol >= 0], np.int32)
+def _in_one_round(places: np.ndarray, word: np.ndarray, ends: np.ndarray, symbols: np.ndarray, merged: np.ndarray,
+                  rank: np.ndarray, table: MergeTable) -> np.ndarray:
+    """Which of a word's equally ranked ``places`` merge together, as if they were taken one by one from the left.
+
+    A place that shares a symbol with the merge before it is gone.  Where a merge opens a pair that goes before the places
+    behind it, these wait.
+    """
+    number = np.arange(len(places))
+    run = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, number, 0))
+    kept = (number - run) % 2 == 0
+    places, word = places[kept], word[kept]
+    new, rank, stop = merged[places], rank[word], ends[word]
+    first = np.diff(word, prepend=-1) > 0
+    left = np.where(np.diff(places, prepend=-3) == 2, np.roll(new, 1), symbols[places - 1])
+    opens = np.zeros(len(places), bool)
+    begins = np.concatenate(([0], ends))[word]
+    for one, other, inside in ((left, new, places > begins),
+                               (new, symbols[np.minimum(places + 2, len(symbols) - 1)], places + 2 < stop)):
+        opens[inside] |= table.look_up(one[inside], other[inside])[0] <= rank[inside]
+    opened = np.cumsum(opens) - opens
+    waits = opened > np.maximum.accumulate(np.where(first, opened, 0))
+    kept[np.flatnonzero(kept)[waits]] = False
+    return kept
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
@@ -86,46 +79,40 @@ def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) ->
 
     ``symbols`` holds the words one after the other, ``lengths`` their numbers of symbols (at least 1 each).
     """
-    lengths = np.asarray(lengths, np.int64)
+    left = np.asarray(lengths, np.int64)
+    words = np.arange(len(left))
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []      # words, their lengths, their symbols
-    starts = np.cumsum(lengths) - lengths
-    long_words = np.flatnonzero(lengths > LONG_WORD)
-    for word in long_words:
-        merged = _merge_long(symbols[starts[word]:starts[word] + lengths[word]], table)
-        done.append((np.array([word]), np.array([len(merged)]), merged))
-    words = np.flatnonzero(lengths <= LONG_WORD)
-    if len(long_words):
-        symbols = symbols[np.repeat(lengths <= LONG_WORD, lengths)]
-    left = lengths[words]
     ranks, merged = np.full(len(symbols), NONE), np.zeros(len(symbols), np.int32)
     if len(symbols) > 1:
         ranks[:-1], merged[:-1] = table.look_up(symbols[:-1], symbols[1:])
         ranks[np.cumsum(left) - 1] = NONE
     while len(words):
-        starts = np.cumsum(left) - left
-        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
-        active = best >> 32 != NONE
+        best = np.minimum.reduceat(ranks, np.cumsum(left) - left)
+        active = best != NONE
         if not active.all():
             stays = np.repeat(active, left)
             done.append((words[~active], left[~active], symbols[~stays]))
-            moved = np.cumsum(stays) - 1
-            words, left, symbols, ranks, merged = (words[active], left[active], symbols[stays], ranks[stays],
-                                                   merged[stays])
-            best = moved[best[active] & 0xFFFFFFFF]
+            words, left, symbols, ranks, merged, best = (words[active], left[active], symbols[stays], ranks[stays],
+                                                         merged[stays], best[active])
             if not len(words):
                 break
-        else:
-            best &= 0xFFFFFFFF
-        symbols[best] = merged[best]
+        places, word, taken = np.flatnonzero(ranks == np.repeat(best, left)), slice(None), 1
+        if len(places) > len(words):
+            ends = np.cumsum(left)
+            word = np.searchsorted(ends, places, "right")
+            kept = _in_one_round(places, word, ends, symbols, merged, best, table)
+            places, word = places[kept], word[kept]
+            taken = np.bincount(word, minlength=len(words))
+        symbols[places] = merged[places]
         keep = np.ones(len(symbols), bool)
-        keep[best + 1] = False
+        keep[places + 1] = False
         symbols, ranks, merged = symbols[keep], ranks[keep], merged[keep]
-        best -= np.arange(len(best))
-        left = left - 1
+        places = places - np.arange(len(places))
+        left = left - taken
         ends = np.cumsum(left)
-        for at, valid in ((best, best < ends - 1), (best - 1, best > ends - left)):
-            at, none = at[valid], at[~valid & (at >= 0)] if at is best else at[:0]
-            ranks[none] = NONE
+        is_last = places == ends[word] - 1
+        ranks[places[is_last]] = NONE
+        for at in (places[~is_last], places[places > (ends - left)[word]] - 1):
             ranks[at], merged[at] = table.look_up(symbols[at], symbols[at + 1])
     order = np.concatenate([w for w, _, _ in done]) if done else np.empty(0, np.int64)
     counts = np.concatenate([n for _, n, _ in done]) if done else np.empty(0, np.int64)

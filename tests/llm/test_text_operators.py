@@ -304,3 +304,19 @@ def test_language_sample_counts_each_id_once(spark):
     finally:
         language.train_tagger = original
     assert seen == [(["la mer est belle", "the sea is calm"], ["fr", "en"])]
+
+
+def test_long_words_are_merged_like_the_libraries_do():
+    folder = os.environ["TOKENIZER_DIR"]
+    draw = np.random.default_rng(6)
+    # Texts without spaces: Chinese characters, runs of one letter, and word parts in any order.
+    texts = ["".join(map(chr, draw.integers(0x4E00, 0x5200, 3000))), "a" * 3001, "banana" * 300, "mississippi" * 200,
+             "中国人民" * 500, *("".join(draw.choice(["the", "ing", "ation", "ness", "issi", "aaa", "s"], n)) for n in (9, 90, 2000)),
+             *("".join(draw.choice(list("abcdeins"), n)) for n in range(1, 900, 13))]
+    pieces = piece_encoding.PieceCodec(os.path.join(folder, "piece_bpe_32k.model"))
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    assert [ids.tolist() for ids in pieces.encode(texts)] == [library.encode(text) for text in texts]
+    codec = packing.ByteCodec(os.path.join(folder, "byte_bpe_50k.json"))
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
