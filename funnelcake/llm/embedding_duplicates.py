@@ -3,10 +3,10 @@
 The graph starts from a few random orders in which similar vectors tend to stand next to each other.  Joins of each
 vector's list with its neighbours' lists then propose closer neighbours.  Lists are short; where one is saturated with
 links, it is enlarged to everything its vector can reach, compared in blocks, so that no link within a group is missed.
-An audit compares a bounded set of vectors with all others.  As these may have no links at all where duplicates are rare,
-planted probes join the search: vectors turned just as far from a drawn one as a link allows.  New orders are added until
-the audited vectors and the probes have found their links, on average over all of them and over those with few links, so
-that large groups do not hide small ones.
+An audit compares a bounded set of vectors with all others.  New orders are added until these vectors have found their
+links, on average over all of them and over those with few links, so that large groups do not hide small ones.  Where
+duplicates are so rare that few audited vectors have any link, planted probes join the search and must be found as well:
+vectors turned just as far from a drawn one as a link allows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from funnelcake.session import ensure_checkpoint_dir
 EDGE = "a long, b long, cosine double"
 NEXT_TO_EACH_OTHER = 4
 BLOCK = 1000
+ENOUGH_LINKED = 30
 ROUNDING = 1e-9
 
 
@@ -209,7 +210,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
     One row per vector: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id it
     reaches), ``kept`` (whether that is its own), ``audited_recall``, ``audited_recall_small`` (that of vectors with at
     most ``list_size`` links), ``audited_vectors`` (how many had links to find) and ``probe_recall`` (share of the planted
-    probes that were linked).  Orders are added until all three shares reach ``recall``.  Vectors that are NULL, zero or
+    probes that were linked; 1 if none were needed).  Orders are added until all three shares reach ``recall``.  Vectors that are NULL, zero or
     hold NULL or non-finite components, and those without a label, link with nothing.  Equal vectors are one node.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
@@ -225,8 +226,9 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
     # Links within rounding of the threshold may count here and not there, so the audit does not ask for them.
     truth = audited(nodes, threshold + ROUNDING, audit).checkpoint()
     asked = truth.select("b").distinct().count()
-    probes = planted(nodes, threshold + 1e-6, audit).checkpoint()
-    searched = nodes.union(probes.select(nodes.columns)).checkpoint()
+    probes = planted(nodes, threshold + 1e-6, audit if asked < ENOUGH_LINKED else 0).checkpoint()
+    has_probes = not probes.isEmpty()
+    searched = nodes.union(probes.select(nodes.columns)).checkpoint() if has_probes else nodes
     probed = probes.select(F.col("source").alias("a"), F.col("node").alias("b"))
     near = None
     for attempt in itertools.count():
@@ -235,11 +237,13 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, id_col:
         for _ in range(rounds):
             near = near.union(neighbours_of_neighbours(near, searched, floor, list_size)).checkpoint()
         links = near.where(F.col("cosine") >= threshold).select("a", "b")
-        found_probes = recall_per_vector(probed, connected_components(links, "a", "b"), list_size)[0]
-        if found_probes < recall:
-            continue
-        for end in ("a", "b"):
-            links = links.join(probes.select(F.col("node").alias(end)), end, "left_anti")
+        found_probes = 1.0
+        if has_probes:
+            found_probes = recall_per_vector(probed, connected_components(links, "a", "b"), list_size)[0]
+            if found_probes < recall:
+                continue
+            for end in ("a", "b"):
+                links = links.join(probes.select(F.col("node").alias(end)), end, "left_anti")
         groups = connected_components(links, "a", "b").checkpoint()
         found, found_small = recall_per_vector(truth, groups, list_size)
         if min(found, found_small) >= recall:
