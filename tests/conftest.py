@@ -16,7 +16,7 @@ from funnelcake.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["web_events", "crm_contacts", "deal_touches", "gifts", "basket_lines", "venues", "venue_reviews",
+TABLES = ["web_events", "crm_contacts", "device_emails", "deal_touches", "gifts", "basket_lines", "venues", "venue_reviews",
           "mail_clicks", "word_lists", "lead_pages", "device_sessions", "funnel_users"]
 
 
