@@ -3,12 +3,11 @@ channel-grouped event rows.
 
 Plan shape.  The export is filtered to daily shards (intraday shards repeat
 daily rows), nested parameters are read with higher-order ``filter`` (no
-explode, no join), and per-device / per-session facts (back-filled login id,
-first UTM value of the session) are computed with partial+final aggregates
-and joined back on their key.  Aggregate-then-join keeps the hot crawler
-device (a tenth of all rows) from landing in one sorted window partition: the
-map-side combine shrinks it before the shuffle and AQE splits the skewed join
-partition.
+explode, no join).  Copies of an event are dropped first, dealt by device and
+time, so that no task holds all rows of the hot crawler device (a tenth of all
+rows).  Per-device and per-session facts (back-filled login id, first UTM value
+of the session) are aggregates, small enough to be hashed in the join that
+brings them back: the events only stream past them and are never sorted.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from funnelcake.sources.tables import Tables
 FLAT_COLUMNS = ["brand", "event_date", "event_name", "event_time", "user_pseudo_id", "user_id", "first_touch_time",
                 "session_id", "property_client_id", "page_location", "revenue"]
 
+EVENT_COLUMNS = [c for c in FLAT_COLUMNS if c != "user_id"]
+
 LAST_CLICK = ["last_click_source", "last_click_medium", "last_click_campaign", "default_channel_group"]
 ACQUISITION = ["user_campaign_name", "user_medium", "user_source"]
 
@@ -72,6 +73,18 @@ def _with_flat_columns(events: DataFrame) -> DataFrame:
     )
 
 
+def first_logins(flat: DataFrame) -> DataFrame:
+    """The login id of each device's earliest event that has one."""
+    return (flat.filter(F.col("_raw_user_id").isNotNull())
+            .groupBy("user_pseudo_id")
+            .agg(F.min(F.struct("event_timestamp", "_raw_user_id"))["_raw_user_id"].alias("user_id")))
+
+
+def _copies_together(flat: DataFrame) -> DataFrame:
+    """Copies of an event in one partition, and the events of each device over many."""
+    return flat.repartition("user_pseudo_id", "event_time")
+
+
 def _backfill_user_id(flat: DataFrame) -> DataFrame:
     """Give every row the login id of its device's earliest event that has one."""
     first_login = (flat.filter(F.col("_raw_user_id").isNotNull())
@@ -88,16 +101,16 @@ def flatten_events(events: DataFrame) -> DataFrame:
     return _backfill_user_id(flat).select(*FLAT_COLUMNS).distinct()
 
 
-def _wide_events(events: DataFrame) -> DataFrame:
-    """One row per distinct flattened event, with its last-click and acquisition fields.
+def _wide_events(flat: DataFrame) -> DataFrame:
+    """One row per distinct flattened event, with its last-click and acquisition fields but no login id.
 
     Where copies of one event differ in these fields, the smallest combination counts, NULLs last.
     """
-    rows = _backfill_user_id(_with_flat_columns(daily_shards(events)))
     smallest = lambda columns: F.min(F.struct(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))]))
-    picked = rows.groupBy(*FLAT_COLUMNS).agg(smallest(LAST_CLICK).alias("_click"),
-                                             smallest(ACQUISITION).alias("_acquisition"))
-    return picked.select(*FLAT_COLUMNS, *[F.col(f"_click.{c}") for c in LAST_CLICK],
+    rows = _copies_together(flat.select(*EVENT_COLUMNS, *LAST_CLICK, *ACQUISITION))
+    picked = rows.groupBy(*EVENT_COLUMNS).agg(smallest(LAST_CLICK).alias("_click"),
+                                              smallest(ACQUISITION).alias("_acquisition"))
+    return picked.select(*EVENT_COLUMNS, *[F.col(f"_click.{c}") for c in LAST_CLICK],
                          *[F.col(f"_acquisition.{c}") for c in ACQUISITION])
 
 
@@ -115,27 +128,36 @@ def extract_url_params(events: DataFrame) -> DataFrame:
         *UTM_PARAMS, *CLICK_ID_PARAMS)
 
 
-def session_utm(df: DataFrame) -> DataFrame:
-    """Replace each UTM column by its session's first non-NULL value.
+def first_utm(df: DataFrame) -> DataFrame:
+    """The first non-NULL value of each UTM column per session.
 
     Session = (user_pseudo_id, session_id); all events of a device without a
     session id form one session.  "First" = earliest event_time, ties by the
-    smaller value.  One aggregate over sessions, joined back null-safely.
+    smaller value.
+    """
+    return df.groupBy("user_pseudo_id", "session_id").agg(*[
+        F.min(F.when(F.col(u).isNotNull(), F.struct("event_time", u)))[u].alias(u) for u in UTM_PARAMS])
+
+
+def session_utm(df: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """Replace each UTM column by its session's first non-NULL value.
+
+    ``sessions`` has these values, and any more columns to add, per session; without it they are taken from ``df``.
     """
-    key = ["user_pseudo_id", "session_id"]
-    firsts = df.groupBy(*key).agg(*[
-        F.min(F.when(F.col(u).isNotNull(), F.struct("event_time", u)))[u].alias(f"_s_{u}") for u in UTM_PARAMS])
-    cond = [df[k].eqNullSafe(firsts[k]) for k in key]
-    joined = df.join(firsts, cond, "left").select(df["*"], *[firsts[f"_s_{u}"] for u in UTM_PARAMS])
-    for u in UTM_PARAMS:
-        joined = joined.withColumn(u, F.col(f"_s_{u}")).drop(f"_s_{u}")
-    return joined
+    sessions = (first_utm(df) if sessions is None else sessions).withColumnsRenamed(
+        {"user_pseudo_id": "_device", "session_id": "_session"})
+    same = (F.col("user_pseudo_id").eqNullSafe(F.col("_device"))
+            & F.col("session_id").eqNullSafe(F.col("_session")))
+    return df.drop(*UTM_PARAMS).join(sessions.hint("shuffle_hash"), same, "left").drop("_device", "_session")
 
 
 def event_sources(events: DataFrame) -> DataFrame:
     """The wide event-sources table: flattened, URL-parsed, session-sourced, channel-grouped."""
-    wide = with_url_params(_wide_events(events))
-    sessioned = session_utm(wide)
+    flat = _with_flat_columns(daily_shards(events))
+    # Login ids come with the sessions: a join by device would gather all events of a device in one task.
+    sessions = first_utm(with_url_params(flat, names=UTM_PARAMS)).join(
+        first_logins(flat).hint("shuffle_hash"), "user_pseudo_id", "left")
+    sessioned = session_utm(with_url_params(_wide_events(flat), names=CLICK_ID_PARAMS), sessions)
     sourced = sessioned.withColumns({
         "session_source": F.coalesce("utm_source", "last_click_source"),
         "session_medium": F.coalesce("utm_medium", "last_click_medium"),
