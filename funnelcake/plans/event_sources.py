@@ -85,20 +85,12 @@ def _copies_together(flat: DataFrame) -> DataFrame:
     return flat.repartition("user_pseudo_id", "event_time")
 
 
-def _backfill_user_id(flat: DataFrame) -> DataFrame:
-    """Give every row the login id of its device's earliest event that has one."""
-    first_login = (flat.filter(F.col("_raw_user_id").isNotNull())
-                   .groupBy("user_pseudo_id")
-                   .agg(F.min(F.struct("event_timestamp", "_raw_user_id"))["_raw_user_id"].alias("user_id")))
-    return flat.join(first_login, "user_pseudo_id", "left").drop("_raw_user_id", "event_timestamp")
-
-
 def flatten_events(events: DataFrame) -> DataFrame:
     """One row per distinct flattened event of the daily shards."""
-    flat = _with_flat_columns(daily_shards(events)).select(
-        "brand", "event_date", "event_name", "event_time", "event_timestamp", "user_pseudo_id", "_raw_user_id",
-        "first_touch_time", "session_id", "property_client_id", "page_location", "revenue")
-    return _backfill_user_id(flat).select(*FLAT_COLUMNS).distinct()
+    flat = _with_flat_columns(daily_shards(events))
+    # The login id depends on the device alone, so it makes no two events differ.
+    distinct = _copies_together(flat.select(*EVENT_COLUMNS)).distinct()
+    return distinct.join(first_logins(flat).hint("shuffle_hash"), "user_pseudo_id", "left").select(*FLAT_COLUMNS)
 
 
 def _wide_events(flat: DataFrame) -> DataFrame:
