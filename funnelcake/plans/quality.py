@@ -66,29 +66,47 @@ def reconcile_daily_sources(export_daily: DataFrame, report: DataFrame) -> DataF
         "revenue_diff": F.col("export_revenue") - F.col("report_revenue")})
 
 
+PROFILE = ["user_pseudo_id", "name", "medium", "source", "country", "language", "operating_system_version", "ltv_revenue"]
+
+
 def user_engagement_extract(events: DataFrame) -> DataFrame:
-    """Per device and acquisition profile: engagement, sessions, activity, bounce rate, days and revenue."""
-    e = event_param(F.col("event_params"), "engagement_time_msec", "int_value")
-    session = event_param(F.col("event_params"), "ga_session_id", "int_value")
-    starts = F.count_if(F.col("event_name") == "session_start")
-    engaged = F.count_if(F.col("event_name") == "user_engagement")
-    keys = [F.col("user_pseudo_id"), F.col("traffic_source.name").alias("name"),
-            F.col("traffic_source.medium").alias("medium"), F.col("traffic_source.source").alias("source"),
-            F.col("geo.country").alias("country"), F.col("device.language").alias("language"),
-            F.col("device.operating_system_version").alias("operating_system_version"),
-            F.col("user_ltv.revenue").alias("ltv_revenue")]
-    return events.groupBy(*keys).agg(
-        F.avg(e / 1000).alias("avg_duration_sec"),
+    """Per device and acquisition profile: engagement, sessions, activity, bounce rate, days and revenue.
+
+    The events of a device's day are brought together and reduced to one row per session first.  The distinct counts,
+    which copy their input once per counted column, then run on these rows and not on all events.
+    """
+    rows = events.select(
+        "user_pseudo_id", "traffic_source.name", "traffic_source.medium", "traffic_source.source", "geo.country",
+        "device.language", "device.operating_system_version", F.col("user_ltv.revenue").alias("ltv_revenue"),
+        "event_date", "event_name", "user_id", "ecommerce.transaction_id", "ecommerce.purchase_revenue",
+        "ecommerce.purchase_revenue_in_usd",
+        event_param(F.col("event_params"), "engagement_time_msec", "int_value").alias("engaged_msec"),
+        event_param(F.col("event_params"), "ga_session_id", "int_value").alias("session_id"))
+    e = F.col("engaged_msec")
+    visits = (rows.repartition("user_pseudo_id", "event_date")
+              .groupBy(*PROFILE, "event_date", "session_id", "user_id", "transaction_id").agg(
+        F.sum(e.cast("double")).alias("engaged_msec"),
+        F.count(e).alias("engagements"),
         F.min(e / 1000).alias("min_sec"),
         F.max(e / 60000).alias("max_min"),
-        F.count_distinct(session).alias("sessions"),
         F.count(F.lit(1)).alias("activity"),
+        F.count_if(F.col("event_name") == "session_start").alias("starts"),
+        F.count_if(F.col("event_name") == "user_engagement").alias("engaged"),
+        F.sum("purchase_revenue").alias("revenue"),
+        F.sum("purchase_revenue_in_usd").alias("revenue_in_usd")))
+    starts, engaged = F.sum("starts"), F.sum("engaged")
+    return visits.groupBy(*PROFILE).agg(
+        (F.sum("engaged_msec") / F.nullif(F.sum("engagements") * 1000, F.lit(0))).alias("avg_duration_sec"),
+        F.min("min_sec").alias("min_sec"),
+        F.max("max_min").alias("max_min"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.sum("activity").alias("activity"),
         F.when(starts > 0, (starts - engaged) / starts).alias("bounce_rate"),
         F.count_distinct("user_id").alias("ids"),
         F.count_distinct("event_date").alias("active_days"),
-        F.count_distinct("ecommerce.transaction_id").alias("transactions"),
-        F.sum("ecommerce.purchase_revenue").alias("revenue"),
-        F.sum("ecommerce.purchase_revenue_in_usd").alias("revenue_in_usd"))
+        F.count_distinct("transaction_id").alias("transactions"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("revenue_in_usd").alias("revenue_in_usd"))
 
 
 # ---- entries reading the raw tables under ``root`` ----

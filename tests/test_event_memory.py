@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelcake.plans import event_sources
+from funnelcake.plans import event_sources, quality
 
 
 @pytest.fixture()
@@ -24,3 +24,28 @@ def plan_of(df) -> str:
 ])
 def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
     assert "SortMergeJoin" not in plan_of(query(spark, sf0001))
+
+
+@pytest.mark.parametrize("query", [
+    quality.user_engagement_extract_query,
+])
+def test_events_are_dealt_out_before_they_are_grouped(spark, sf0001, query):
+    # Plans are printed from the last step to the first.
+    plan = plan_of(query(spark, sf0001))
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_engagement_of_a_profile_over_days_and_sessions(spark):
+    """Made-up events: two sessions on two days, one purchase told twice, one event without engagement."""
+    from funnelcake.sources.tables import SCHEMAS
+
+    def event(day, name, session, msec, user=None, bought=None):
+        params = [("ga_session_id", (None, session, None)), ("engagement_time_msec", (None, msec, None))]
+        return (day, day, "b", 1, name, "d", user, 1, params, ("n", "m", "s"), None, ("Yes", "Yes"), (5.0, "EUR"),
+                bought and (bought, 2.0, 3.0), ("NL", None), ("mobile", "nl", "iOS", "17"))
+
+    rows = [event("20240101", "session_start", 1, 1000, "u"), event("20240101", "purchase", 1, 2000, "u", "t"),
+            event("20240102", "purchase", 1, None, "v", "t"), event("20240102", "session_start", 2, 6000),
+            event("20240102", "user_engagement", None, None)]
+    row, = quality.user_engagement_extract(spark.createDataFrame(rows, SCHEMAS["web_events"])).collect()
+    assert row[8:] == (3.0, 1.0, 0.1, 2, 5, 0.5, 2, 2, 1, 4.0, 6.0)
