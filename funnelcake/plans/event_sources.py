@@ -34,8 +34,13 @@ def daily_shards(events: DataFrame) -> DataFrame:
 
 
 def ingest_event_shards(events: DataFrame) -> DataFrame:
-    """Distinct rows of the daily shards, all columns unchanged."""
-    return daily_shards(events).distinct()
+    """Distinct rows of the daily shards, all columns unchanged.
+
+    Equal rows are brought together before they are compared, so a task holds one part of the shuffle at most and not
+    all that it read: exported rows are many times larger in memory than in their compressed files.
+    """
+    daily = daily_shards(events)
+    return daily.repartition(*daily.columns).distinct()
 
 
 def run_ingest_event_shards(spark: SparkSession, root: str, target: str) -> DataFrame:

@@ -28,6 +28,7 @@ def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
 
 @pytest.mark.parametrize("query", [
     quality.user_engagement_extract_query,
+    event_sources.ingest_event_shards_query,
 ])
 def test_events_are_dealt_out_before_they_are_grouped(spark, sf0001, query):
     # Plans are printed from the last step to the first.
