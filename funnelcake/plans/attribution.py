@@ -32,8 +32,11 @@ def contact_cutoffs(crm: DataFrame) -> DataFrame:
 
 
 def admitted_touches(sources: DataFrame, crm: DataFrame) -> DataFrame:
-    """Event-sources rows dated on or before the creation date of a contact of their device."""
-    return (sources.join(contact_cutoffs(crm), "user_pseudo_id")
+    """Event-sources rows dated on or before the creation date of a contact of their device.
+
+    The contacts are hashed, so that the join needn't sort the events of a very active device.
+    """
+    return (sources.join(contact_cutoffs(crm).hint("shuffle_hash"), "user_pseudo_id")
             .filter(F.to_date("event_time") <= F.col("_cutoff")).drop("_cutoff"))
 
 

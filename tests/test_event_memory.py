@@ -2,7 +2,8 @@
 
 import pytest
 
-from funnelcake.plans import event_sources, quality
+from funnelcake.plans import attribution, event_sources, quality
+from funnelcake.sources.tables import SCHEMAS, Tables
 
 
 @pytest.fixture()
@@ -26,6 +27,12 @@ def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
     assert "SortMergeJoin" not in plan_of(query(spark, sf0001))
 
 
+def test_contacts_are_joined_without_sorting_events(spark, sf0001, large_tables):
+    tables = Tables(spark, sf0001)
+    sources = event_sources.event_sources(tables.web_events)
+    assert "SortMergeJoin" not in plan_of(attribution.admitted_touches(sources, tables.crm_contacts))
+
+
 @pytest.mark.parametrize("query", [
     quality.user_engagement_extract_query,
     event_sources.ingest_event_shards_query,
@@ -38,8 +45,6 @@ def test_events_are_dealt_out_before_they_are_grouped(spark, sf0001, query):
 
 def test_engagement_of_a_profile_over_days_and_sessions(spark):
     """Made-up events: two sessions on two days, one purchase told twice, one event without engagement."""
-    from funnelcake.sources.tables import SCHEMAS
-
     def event(day, name, session, msec, user=None, bought=None):
         params = [("ga_session_id", (None, session, None)), ("engagement_time_msec", (None, msec, None))]
         return (day, day, "b", 1, name, "d", user, 1, params, ("n", "m", "s"), None, ("Yes", "Yes"), (5.0, "EUR"),
