@@ -21,6 +21,7 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize("query", [
     event_sources.build_event_sources_query,
+    event_sources.extract_url_params_query,
     event_sources.flatten_events_query,
 ])
 def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
