@@ -44,7 +44,7 @@ def pre_signup_touches(sources: DataFrame, crm: DataFrame) -> DataFrame:
     """One row per (touch, contact) with the touch on or before the contact's creation date."""
     contacts = crm.filter(F.col("property_client_id").isNotNull()).select(
         "contact_id", "property_createdate", F.col("property_client_id").alias("user_pseudo_id"))
-    return (sources.join(contacts, "user_pseudo_id")
+    return (sources.join(contacts.hint("shuffle_hash"), "user_pseudo_id")
             .filter(F.to_date("event_time") <= F.to_date("property_createdate"))
             .select("contact_id", "property_createdate", "user_pseudo_id", "brand", "event_time", "event_name",
                     "session_id", "session_source", "session_medium", "session_campaign"))
