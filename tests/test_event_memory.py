@@ -28,6 +28,7 @@ def plan_of(df) -> str:
     attribution.pre_signup_touches_query,
     attribution.user_journeys_query,
     attribution.first_touch_query,
+    attribution.last_touch_query,
 ])
 def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
     assert "SortMergeJoin" not in plan_of(query(spark, sf0001))
