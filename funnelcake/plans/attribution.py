@@ -126,9 +126,10 @@ def _custom_rows(pri: DataFrame, per_device: DataFrame, extra: list[str], one_ro
     """Best-priority touches of each device with its per-device values (``extra`` carried along).
 
     ``per_device`` is an aggregate on (device, brand), so the join and the
-    distinct after it both run on that partitioning.
+    distinct after it both run on that partitioning.  It is hashed, so that the
+    join needn't sort the touches of a very active device.
     """
-    best = pri.join(per_device, KEY).filter(F.col("channel_priority") == F.col("_best"))
+    best = pri.join(per_device.hint("shuffle_hash"), KEY).filter(F.col("channel_priority") == F.col("_best"))
     rows = best.select(
         "brand", "user_pseudo_id", "user_id", "property_client_id", "first_touch_time", "user_ltv",
         "utm_custom_source", "utm_custom_medium", "utm_custom_campaign",

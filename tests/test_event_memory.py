@@ -29,6 +29,7 @@ def plan_of(df) -> str:
     attribution.user_journeys_query,
     attribution.first_touch_query,
     attribution.last_touch_query,
+    attribution.custom_touch_query,
 ])
 def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
     assert "SortMergeJoin" not in plan_of(query(spark, sf0001))
