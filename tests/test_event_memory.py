@@ -35,6 +35,10 @@ def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
     assert "SortMergeJoin" not in plan_of(query(spark, sf0001))
 
 
+def test_best_touches_are_joined_without_sorting_them(spark, sf0001, large_tables):
+    assert "SortMergeJoin [channel_priority" not in plan_of(attribution.attribution_wide_query(spark, sf0001))
+
+
 def test_contacts_are_joined_without_sorting_events(spark, sf0001, large_tables):
     tables = Tables(spark, sf0001)
     sources = event_sources.event_sources(tables.web_events)
