@@ -47,7 +47,8 @@ def tracking_audit(events: DataFrame, device_sessions: DataFrame, contacts: Data
                 .groupBy("brand", "user_pseudo_id", "session_id").agg(F.coalesce(F.max(tagged), F.lit(False)).alias("tagged")))
     bots = client_id_lists(device_sessions).where("user_type = 'bots'").select(
         F.col("custom_user_client_id").alias("user_pseudo_id"), F.lit(True).alias("is_bot"))
-    sessions = sessions.join(bots, "user_pseudo_id", "left")
+    # The bots are hashed, so that the join needn't sort the sessions of a very active device.
+    sessions = sessions.join(bots.hint("shuffle_hash"), "user_pseudo_id", "left")
     devices = daily.select(F.col("user_pseudo_id").alias("property_client_id"), F.lit(True).alias("known")).distinct()
     linked = contacts.join(devices, "property_client_id", "left")
     source = F.coalesce("utm_source_lead", F.lit(""))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelcake.plans import attribution, event_sources, quality
+from funnelcake.plans import attribution, event_sources, quality, tracking_audit
 from funnelcake.sources.tables import SCHEMAS, Tables
 
 
@@ -39,6 +39,10 @@ def test_best_touches_are_joined_without_sorting_them(spark, sf0001, large_table
     assert "SortMergeJoin [channel_priority" not in plan_of(attribution.attribution_wide_query(spark, sf0001))
 
 
+def test_audited_sessions_are_not_sorted_by_device(spark, sf0001, large_tables):
+    assert "SortMergeJoin [user_pseudo_id" not in plan_of(tracking_audit.tracking_audit_query(spark, sf0001))
+
+
 def test_contacts_are_joined_without_sorting_events(spark, sf0001, large_tables):
     tables = Tables(spark, sf0001)
     sources = event_sources.event_sources(tables.web_events)
