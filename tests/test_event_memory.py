@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelcake.plans import attribution, event_sources, quality, tracking_audit
+from funnelcake.plans import attribution, event_sources, quality, source_variants, tracking_audit
 from funnelcake.sources.tables import SCHEMAS, Tables
 
 
@@ -35,6 +35,11 @@ def test_joins_do_not_sort_events(spark, sf0001, large_tables, query):
     assert "SortMergeJoin" not in plan_of(query(spark, sf0001))
 
 
+def test_sources_are_counted_without_sorting_events_for_joins(spark, sf0001, large_tables, monkeypatch):
+    monkeypatch.setattr(source_variants, "source_variants", lambda counted: counted)
+    assert "SortMergeJoin" not in plan_of(source_variants.source_variants_query(spark, sf0001))
+
+
 def test_best_touches_are_joined_without_sorting_them(spark, sf0001, large_tables):
     assert "SortMergeJoin [channel_priority" not in plan_of(attribution.attribution_wide_query(spark, sf0001))
 
