@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelcake.plans import attribution, event_sources, quality, source_variants, tracking_audit
+from funnelcake.plans import attribution, event_sources, mix_model, quality, source_variants, tracking_audit
 from funnelcake.sources.tables import SCHEMAS, Tables
 
 
@@ -40,6 +40,13 @@ def test_sources_are_counted_without_sorting_events_for_joins(spark, sf0001, lar
     assert "SortMergeJoin" not in plan_of(source_variants.source_variants_query(spark, sf0001))
 
 
+def test_exposure_is_counted_without_sorting_events_for_joins(spark, sf0001, large_tables, monkeypatch):
+    events, plans = Tables(spark, sf0001).web_events, []
+    monkeypatch.setattr(type(events), "checkpoint", lambda counted: plans.append(plan_of(counted)) or counted)
+    mix_model.daily_exposure(events)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
 def test_best_touches_are_joined_without_sorting_them(spark, sf0001, large_tables):
     assert "SortMergeJoin [channel_priority" not in plan_of(attribution.attribution_wide_query(spark, sf0001))
 
